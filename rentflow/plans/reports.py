@@ -50,8 +50,9 @@ def available_cars(spark: SparkSession, data_dir: str, now: str = NOW_DEFAULT) -
     d = _decide(spark, data_dir, now)
     listed = changelog.catalog_table(topics.read_listings(spark, data_dir))
     state = reservations.reservation_state(d)
-    joined = listed.join(state.select("key", F.col("seq").alias("last_seq"), "is_reserved"), "key", "left")
-    return joined.where(~F.coalesce(F.col("is_reserved"), F.lit(False))).select(
+    held = state.select("key", F.col("seq").alias("last_seq"), F.col("is_reserved").alias("held"))
+    joined = listed.select("key", "car_model").join(held, "key", "left")
+    return joined.where(~F.coalesce(F.col("held"), F.lit(False))).select(
         "key", F.col("car_model"), "last_seq"
     )
 
