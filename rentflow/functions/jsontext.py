@@ -26,13 +26,26 @@ MAX_NESTING = 8
 _NOT_SCALAR = ("VOID", "OBJECT", "ARRAY")
 
 
+# A flat object (no nested containers) once strings are blanked: the common case.
+_FLAT_OBJECT = r"^[ \t\n\r]*\{[^{}\[\]]*\}[ \t\n\r]*$"
+
+
+def _blank_strings(value: Column) -> Column:
+    return F.regexp_replace(value, F.lit(_STRING_LITERAL), F.lit('""'))
+
+
 def _skeleton(value: Column) -> Column:
-    s = F.regexp_replace(value, F.lit(_STRING_LITERAL), F.lit('""'))
+    s = _blank_strings(value)
     for _ in range(MAX_NESTING):
         s = F.regexp_replace(s, F.lit(_INNER_CONTAINER), F.lit("@"))
     return s
 
 
+def one_value(value: Column) -> Column:
+    """Skeleton check with a fast path: a flat object needs one regex pass, anything else all of them."""
+    return F.when(_blank_strings(value).rlike(_FLAT_OBJECT), F.lit(True)).otherwise(_skeleton(value).rlike(_ONE_VALUE))
+
+
 def parse_document(value: Column) -> Column:
     """Parse JSON text into a VARIANT, or null when it is not valid JSON."""
     return F.try_parse_json(value)
@@ -47,7 +60,7 @@ def single_document(value: Column, doc: Column) -> Column:
     objects are also accepted when Jackson can list their keys.
     """
     parse_ok = doc.isNotNull() | F.json_object_keys(value).isNotNull()
-    return F.coalesce(value.isNotNull() & parse_ok & _skeleton(value).rlike(_ONE_VALUE), F.lit(False))
+    return F.coalesce(value.isNotNull() & parse_ok & one_value(value), F.lit(False))
 
 
 def is_object_text(value: Column) -> Column:
@@ -60,7 +73,8 @@ def field_type(doc: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(doc, f"$.{name}", "variant"))
 
 
-def _is_scalar(t: Column) -> Column:
+def is_scalar_type(t: Column) -> Column:
+    """True for a JSON type name of a string, number or boolean."""
     cond = t.isNotNull()
     for prefix in _NOT_SCALAR:
         cond = cond & ~t.startswith(prefix)
@@ -74,9 +88,13 @@ def field_text(doc: Column, fallback: Column, name: str) -> Column:
     text; null, a missing field, an object or an array give null. ``fallback``
     is a ``from_json`` struct used only when ``doc`` could not be built
     (objects with repeated keys, where the last one wins).
+
+    The text cast prints objects and arrays as JSON, so the field's type is
+    looked up only when the text opens with a bracket.
     """
-    t = field_type(doc, name)
-    from_doc = F.when(_is_scalar(t), F.variant_get(doc, f"$.{name}", "string"))
+    as_text = F.variant_get(doc, f"$.{name}", "string")
+    maybe_container = as_text.startswith("{") | as_text.startswith("[")
+    from_doc = F.when(maybe_container, F.when(is_scalar_type(field_type(doc, name)), as_text)).otherwise(as_text)
     return F.when(doc.isNotNull(), from_doc).otherwise(fallback.getField(name))
 
 
@@ -87,7 +105,7 @@ def field_is_string(doc: Column, fallback: Column, name: str) -> Column:
 
 
 def field_boolean(doc: Column, fallback: Column, name: str) -> Column:
-    """A top-level field that holds a JSON boolean; null for any other value."""
+    """A top-level field that holds a JSON boolean; null for any other value (text such as "no" included)."""
     from_doc = F.when(field_type(doc, name) == F.lit("BOOLEAN"), F.variant_get(doc, f"$.{name}", "boolean"))
     return F.when(doc.isNotNull(), from_doc).otherwise(fallback.getField(name).cast("boolean"))
 

@@ -37,13 +37,23 @@ REQUEST_FIELDS = {
 # JSON field names of a catalogue value.
 LISTING_FIELDS = {"carModel": "car_model", "isReserved": "is_reserved", "renterName": "renter_name"}
 
-_REQUEST_FALLBACK = "carModel STRING, dateTime STRING, userName STRING, requiredAction STRING"
+_REQUEST_JSON = "carModel STRING, dateTime STRING, userName STRING, requiredAction STRING, _corrupt STRING"
 _LISTING_FALLBACK = "carModel STRING, isReserved BOOLEAN, renterName STRING"
 
 
 def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
-    """Read stored topic records with the raw schema (only these four columns are scanned)."""
-    return spark.read.format(fmt).options(**options).load(path).select(*RAW_SCHEMA.fieldNames())
+    """Read stored topic records with the raw schema (only these four columns are scanned).
+
+    Decoding JSON is the costly per-row step. When the files give fewer
+    splits than the shuffle width (a small table in one row group), the rows
+    are spread by a hash of ``seq`` first, which also brings copies together;
+    large inputs already arrive in many splits and are left as they are.
+    """
+    df = spark.read.format(fmt).options(**options).load(path).select(*RAW_SCHEMA.fieldNames())
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if df.rdd.getNumPartitions() < width:
+        df = df.repartition(width, "seq")
+    return df
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,74 +69,108 @@ def distinct_records(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["seq"])
 
 
-def _document(value: Column) -> tuple[Column, Column]:
-    doc = J.parse_document(value)
-    parsed = J.single_document(value, doc) & F.coalesce(J.is_object_text(value), F.lit(False))
-    return doc, parsed
+def _fence(df: DataFrame) -> DataFrame:
+    """Stop filters on these columns from being pushed below the decoding projections.
+
+    Catalyst pushes a filter through a projection by inlining the projected
+    expressions into the predicate, so a filter on ``reason`` would parse each
+    JSON document several more times. Filters on the output of a generator
+    stay above it; a one-element ``inline`` keeps rows as they are.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
+def _parsed(raw: DataFrame) -> DataFrame:
+    """Raw columns plus the parsed document, computed once per row.
+
+    ``_doc`` is the VARIANT (null when not valid JSON), ``_single`` whether the
+    text is exactly one JSON value, ``parsed`` whether that value is an object.
+    """
+    value = F.col("value")
+    step = raw.select("key", "seq", "ts", "value", J.parse_document(value).alias("_doc"), J.is_object_text(value).alias("_obj"))
+    single = J.single_document(value, F.col("_doc"))
+    return step.select("*", single.alias("_single")).select(
+        "*", (F.col("_single") & F.coalesce(F.col("_obj"), F.lit(False))).alias("parsed")
+    )
 
 
 def decode_requests(raw: DataFrame) -> DataFrame:
     """Decode request values into four text fields; invalid rows are kept with ``parsed`` false.
 
-    Adds the private columns ``_single`` and ``_dt_is_string`` used by validation.
+    Objects are read with one streaming ``from_json`` pass into text fields,
+    with a corrupt-record column that flags malformed objects. The VARIANT
+    parser is consulted only where that pass cannot tell: a field whose text
+    opens with a bracket (an object or array, which decodes to null), and
+    values that are not objects. Keeps the private columns ``_single`` and
+    ``_fj`` used by validation.
     """
     value = F.col("value")
-    doc, parsed = _document(value)
-    fallback = F.from_json(value, _REQUEST_FALLBACK)
-    cols = [
-        F.col("key"),
-        F.col("seq"),
-        F.col("ts"),
-        F.col("value"),
-        parsed.alias("parsed"),
-        J.single_document(value, doc).alias("_single"),
-    ]
+    step = raw.select(
+        "key",
+        "seq",
+        "ts",
+        "value",
+        F.from_json(value, _REQUEST_JSON, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}).alias("_fj"),
+        F.coalesce(J.is_object_text(value), F.lit(False)).alias("_obj"),
+    )
+    fj = F.col("_fj")
+    object_ok = fj.isNotNull() & fj.getField("_corrupt").isNull() & J.one_value(value)
+    other_ok = value.isNotNull() & J.parse_document(value).isNotNull() & J.one_value(value)
+    single = F.coalesce(F.when(F.col("_obj"), object_ok).otherwise(other_ok), F.lit(False))
+    step = step.select("*", single.alias("_single")).select("*", (F.col("_single") & F.col("_obj")).alias("parsed"))
+    cols = [F.col(c) for c in ("key", "seq", "ts", "value", "parsed", "_single", "_fj")]
     for name, out in REQUEST_FIELDS.items():
-        cols.append(F.when(parsed, J.field_text(doc, fallback, name)).alias(out))
-    cols.append(F.coalesce(parsed & J.field_is_string(doc, fallback, "dateTime"), F.lit(False)).alias("_dt_is_string"))
-    return raw.select(*cols)
+        text = fj.getField(name)
+        container = text.startswith("{") | text.startswith("[")
+        scalar = J.is_scalar_type(J.field_type(J.parse_document(value), name))
+        cols.append(F.when(F.col("parsed"), F.when(container, F.when(scalar, text)).otherwise(text)).alias(out))
+    return step.select(*cols)
 
 
 def decode_listings(raw: DataFrame) -> DataFrame:
     """Decode catalogue values; a SQL NULL value is a tombstone."""
-    value = F.col("value")
-    doc, parsed = _document(value)
-    fallback = F.from_json(value, _LISTING_FALLBACK)
-    return raw.select(
+    step = _parsed(raw)
+    doc, value = F.col("_doc"), F.col("value")
+    fallback = F.when(F.col("_doc").isNull() & F.col("parsed"), F.from_json(value, _LISTING_FALLBACK))
+    parsed = F.col("parsed")
+    return step.select(
         "key",
         "seq",
         "ts",
         "value",
         value.isNull().alias("is_tombstone"),
-        parsed.alias("parsed"),
+        "parsed",
         F.when(parsed, J.field_text(doc, fallback, "carModel")).alias("car_model"),
         F.when(parsed, J.field_boolean(doc, fallback, "isReserved")).alias("is_reserved"),
         F.when(parsed, J.field_text(doc, fallback, "renterName")).alias("renter_name"),
     )
 
 
-def request_reason(decoded: DataFrame) -> Column:
-    """Why a decoded request cannot be used; null when it is valid. The first that applies wins."""
-    value = F.col("value")
-    doc_ok = F.col("_single")
-    date_time = D.strict_local_datetime(F.col("date_time_text"))
-    return (
-        F.when(F.col("key").isNull(), F.lit("null_key"))
-        .when(value.isNull(), F.lit("null_value"))
-        .when(~doc_ok, F.lit("bad_json"))
-        .when(~F.col("parsed") | ~F.col("_dt_is_string"), F.lit("no_date_time"))
-        .when(date_time.isNull(), F.lit("bad_date_time"))
-    )
-
-
 def classify_requests(raw: DataFrame) -> DataFrame:
-    """Decoded request rows with ``date_time`` and ``reason`` (null for valid rows)."""
+    """Decoded request rows with ``date_time`` and ``reason`` (null for valid rows).
+
+    The reason is the first that applies: null key, null value, text that is
+    not exactly one JSON value, no usable dateTime string, or a dateTime that
+    is not a strict, real zone-less time.
+    """
     decoded = decode_requests(raw)
-    return decoded.select(
-        "*",
-        D.strict_local_datetime(F.col("date_time_text")).alias("date_time"),
-        request_reason(decoded).alias("reason"),
+    with_time = decoded.select("*", D.strict_local_datetime(F.col("date_time_text")).alias("date_time"))
+    # Only rows whose dateTime failed need to know whether it was a JSON string.
+    doc = J.parse_document(F.col("value"))
+    dt_type = J.field_type(doc, "dateTime")
+    dt_is_string = F.when(doc.isNull(), F.col("date_time_text").isNotNull()).otherwise(
+        F.coalesce(dt_type == F.lit("STRING"), F.lit(False))
+    )
+    reason = (
+        F.when(F.col("key").isNull(), F.lit("null_key"))
+        .when(F.col("value").isNull(), F.lit("null_value"))
+        .when(~F.col("_single"), F.lit("bad_json"))
+        .when(~F.col("parsed"), F.lit("no_date_time"))
+        .when(F.col("date_time").isNotNull(), F.lit(None).cast("string"))
+        .when(F.col("date_time_text").isNull() | ~dt_is_string, F.lit("no_date_time"))
+        .otherwise(F.lit("bad_date_time"))
     )
+    return _fence(with_time.select(*[c for c in with_time.columns if c != "_fj"], reason.alias("reason")))
 
 
 def listing_reason() -> Column:
@@ -137,7 +181,7 @@ def listing_reason() -> Column:
 
 
 def classify_listings(raw: DataFrame) -> DataFrame:
-    return decode_listings(raw).withColumn("reason", listing_reason())
+    return _fence(decode_listings(raw).withColumn("reason", listing_reason()))
 
 
 def request_source(raw: DataFrame) -> DataFrame:
