@@ -342,28 +342,29 @@ def request_outcomes(spark: SparkSession, data_dir: str, now: str = NOW_DEFAULT)
 def _state_before(d: reservations.Decisions, probes: DataFrame) -> DataFrame:
     """For each probe row (key, seq, ...), the car state after all commands with a smaller seq.
 
-    Decisions and probes are merged per key and scanned in (seq, probe last)
-    order; the last decision seen is the state in force.
+    Decisions and probes are merged per key and scanned in seq order, a
+    probe before a command of the same seq (the command a listing itself
+    caused); the last decision seen is the state in force.
     """
     seg = d.flow.segments
     dec = d.frame.select(
         "key",
         "seq",
-        F.lit(0).alias("_probe"),
+        F.lit(1).alias("_cmd"),
         F.struct(F.col("seq").alias("s"), F.col("is_reserved").alias("r"), F.col("renter_name").alias("h")).alias("_d"),
     )
     extra = [c for c in probes.columns if c not in ("key", "seq")]
-    merged = dec.select("key", "seq", "_probe", "_d", *[F.lit(None).alias(c) for c in extra]).unionByName(
-        probes.select("key", "seq", F.lit(1).alias("_probe"), F.lit(None).cast(dec.schema["_d"].dataType).alias("_d"), *extra)
+    merged = dec.select("key", "seq", "_cmd", "_d", *[F.lit(None).alias(c) for c in extra]).unionByName(
+        probes.select("key", "seq", F.lit(0).alias("_cmd"), F.lit(None).cast(dec.schema["_d"].dataType).alias("_d"), *extra)
     )
     merged = scan.with_segment(merged, seg).repartition("key", scan.SEGMENT)
     scanned = scan.keyed_prefix(
         merged,
-        [scan.Prefix("_last", F.when(F.col("_probe") == 0, F.col("_d")), inclusive=False)],
+        [scan.Prefix("_last", F.when(F.col("_cmd") == 1, F.col("_d")), inclusive=False)],
         seg,
-        order=("seq", "_probe"),
+        order=("seq", "_cmd"),
     )
-    return scanned.where(F.col("_probe") == 1).select(
+    return scanned.where(F.col("_cmd") == 0).select(
         "key",
         "seq",
         *extra,

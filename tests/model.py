@@ -136,7 +136,16 @@ def run(requests: list[dict], listings: list[dict], now: datetime):
     """
     seen = set()
     records = []
-    out = {"valid_requests": [], "request_quarantine": [], "catalog_quarantine": [], "changelog": [], "commands": [], "decisions": []}
+    out = {
+        "valid_requests": [],
+        "request_quarantine": [],
+        "catalog_quarantine": [],
+        "changelog": [],
+        "commands": [],
+        "decisions": [],
+        "listings": [],
+        "request_events": [],
+    }
     for r in requests:
         if r["seq"] in seen:
             continue
@@ -175,12 +184,36 @@ def run(requests: list[dict], listings: list[dict], now: datetime):
                 {"key": r["key"], "seq": r["seq"], "user_name": s.user, "car_model": s.model, "date_time": s.time, "required_action": s.action, "fresh": fresh}
             )
             emit = s.listed is True
+            out["request_events"].append(
+                {
+                    "key": r["key"],
+                    "seq": r["seq"],
+                    "fresh": fresh,
+                    "own_date_time": r["date_time"],
+                    "prior_listing": s.listed,
+                    "decided": emit,
+                    "user_name": r["user_name"],
+                    "stored_date_time": s.time,
+                    "stored_action": s.action,
+                }
+            )
         else:
+            out["listings"].append(
+                {
+                    **r,
+                    "held_before": s.flag is True,
+                    "holder_before": s.renter if s.flag is True else None,
+                    "listed_model": r["car_model"],
+                }
+            )
             s.listed = not r["is_tombstone"]
+            if s.listed:
+                s.extra["listed_model"] = r["car_model"]
             emit = s.listed and s.has_request
         if not emit:
             continue
         cmd = {
+            "listed_model": s.extra.get("listed_model"),
             "key": r["key"],
             "seq": r["seq"],
             "ts": r["ts"],
