@@ -32,3 +32,17 @@ def assert_same(actual: Counter, expected: Counter, limit: int = 5):
 
 def parsed_json(text):
     return json.dumps(json.loads(text), sort_keys=True, ensure_ascii=False)
+
+
+def assert_close_rows(df, expected: list[dict], keys: list[str], values: list[str], rel: float = 1e-9):
+    """Compare rows by key, with floating-point values equal up to a relative tolerance."""
+    got = {tuple(norm(r[k]) for k in keys): r for r in df.select(*keys, *values).collect()}
+    want = {tuple(norm(r[k]) for k in keys): r for r in expected}
+    assert set(got) == set(want), f"keys differ: {list(set(got) ^ set(want))[:5]}"
+    for k, w in want.items():
+        for v in values:
+            a, b = got[k][v], w[v]
+            if isinstance(b, float):
+                assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-9), (k, v, a, b)
+            else:
+                assert a == b, (k, v, a, b)

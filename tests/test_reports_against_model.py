@@ -12,7 +12,7 @@ from rentflow import NOW_DEFAULT
 from rentflow.plans import core, estimates, reports
 from tests import model
 from tests.conftest import data_root, read_rows
-from tests.helpers import assert_same, dict_rows, norm, rows_of
+from tests.helpers import assert_close_rows, assert_same, dict_rows, norm, rows_of
 
 NOW = datetime.fromisoformat(NOW_DEFAULT)
 REJECTED = {"NOT_RESERVED", "ALREADY_YOURS", "HELD_BY_OTHER", "NOT_YOURS"}
@@ -288,8 +288,9 @@ def test_data_quality(spark, case):
         ts = utc(r["ts"])
         hours[ts.replace(minute=0, second=0, microsecond=0)].append((ts - r["date_time"]).total_seconds())
     rows = [{"hour": h, "requests": len(v), "late_over_hour": sum(x > 3600 for x in v), "mean_lag_seconds": sum(v) / len(v), "max_lag_seconds": max(v)} for h, v in hours.items()]
-    cols = ["hour", "requests", "late_over_hour", "mean_lag_seconds", "max_lag_seconds"]
-    assert_same(rows_of(reports.request_lag_by_hour(spark, folder), cols), dict_rows(rows, cols))
+    assert_close_rows(
+        reports.request_lag_by_hour(spark, folder), rows, ["hour"], ["requests", "late_over_hour", "mean_lag_seconds", "max_lag_seconds"]
+    )
 
 
 def _rank_bounds(values, q):
