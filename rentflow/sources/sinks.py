@@ -33,13 +33,3 @@ def read_rented_cars(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
 
 def read_user_exceptions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return read_channel(spark, path, EXCEPTION, fmt)
-
-
-def to_broker_records(records: DataFrame) -> DataFrame:
-    """Shape output records for a message-broker sink: key, value, topic and the seq as a header."""
-    return records.select(
-        F.col("key"),
-        F.col("value"),
-        F.col("channel").alias("topic"),
-        F.array(F.struct(F.lit("seq").alias("key"), F.col("seq").cast("string").cast("binary").alias("value"))).alias("headers"),
-    )
