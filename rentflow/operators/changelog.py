@@ -243,3 +243,41 @@ def listed_latest_requests(requests_raw: DataFrame, listings_raw: DataFrame) ->
     """
     listed = catalog_table(listings_raw).select("key")
     return latest_request(requests_raw).join(listed, "key", "left_semi").drop("requests")
+
+
+# Reference SQL (DuckDB) for the keyed tables, used to test the plans above.
+CATALOG_TABLE_SQL = f"""
+WITH valid AS (SELECT * FROM ({topics.CLASSIFIED_LISTINGS_SQL}) WHERE reason IS NULL),
+last_record AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn FROM valid)
+SELECT key, seq, car_model, is_reserved, renter_name FROM last_record WHERE rn = 1 AND NOT is_tombstone
+"""
+
+LATEST_REQUEST_CHANGELOG_SQL = f"""
+WITH valid AS ({topics.VALID_REQUESTS_SQL}),
+folded AS (
+    SELECT *,
+        max(date_time) OVER (PARTITION BY key ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS time_before,
+        max(date_time) OVER (PARTITION BY key ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS time_max
+    FROM valid
+),
+fresh AS (
+    SELECT *, date_time > greatest(TIMESTAMP '1970-01-01 00:00:00', coalesce(time_before, TIMESTAMP '1970-01-01 00:00:00')) AS fresh FROM folded
+),
+setters AS (
+    SELECT *, max(CASE WHEN fresh THEN seq END) OVER (PARTITION BY key ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS setter
+    FROM fresh
+)
+SELECT s.key, s.seq, s.user_name, s.car_model,
+    CASE WHEN s.setter IS NULL THEN TIMESTAMP '1970-01-01 00:00:00' ELSE t.date_time END AS date_time,
+    t.required_action, s.fresh
+FROM setters s LEFT JOIN valid t ON t.key = s.key AND t.seq = s.setter
+"""
+
+LATEST_REQUEST_SQL = f"""
+WITH changes AS ({LATEST_REQUEST_CHANGELOG_SQL}),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn, count(*) OVER (PARTITION BY key) AS requests
+    FROM changes
+)
+SELECT key, seq, user_name, car_model, date_time, required_action, requests FROM numbered WHERE rn = 1
+"""

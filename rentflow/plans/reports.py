@@ -565,3 +565,49 @@ def quarantine_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         topics.catalog_quarantine(lst).select(F.lit("listings").alias("topic"), "ts", "reason")
     )
     return q.groupBy("topic", D.utc_day(F.col("ts")).alias("day"), "reason").agg(F.count(F.lit(1)).alias("records"))
+
+
+# Reference SQL (DuckDB) for reports that SQL states directly, used to test the plans above.
+DUPLICATE_DELIVERIES_SQL = """
+SELECT 'listings' AS topic, seq, any_value(key) AS key, count(*) AS copies FROM car_listings GROUP BY seq HAVING count(*) > 1
+UNION ALL
+SELECT 'requests' AS topic, seq, any_value(key) AS key, count(*) AS copies FROM car_requests GROUP BY seq HAVING count(*) > 1
+"""
+
+HOT_KEYS_SQL = f"""
+WITH valid AS ({topics.VALID_REQUESTS_SQL}),
+per_key AS (SELECT key, count(*) AS requests FROM valid GROUP BY key)
+SELECT key, requests, requests / (SELECT count(*) FROM valid) AS share FROM per_key
+WHERE requests / (SELECT count(*) FROM valid) >= 0.01
+"""
+
+QUARANTINE_DAILY_SQL = f"""
+SELECT topic, CAST(timezone('UTC', ts) AS DATE) AS day, reason, count(*) AS records FROM (
+    SELECT 'requests' AS topic, ts, reason FROM ({topics.REQUEST_QUARANTINE_SQL})
+    UNION ALL
+    SELECT 'listings' AS topic, ts, reason FROM ({topics.CATALOG_QUARANTINE_SQL})
+) GROUP BY ALL
+"""
+
+REQUEST_LAG_BY_HOUR_SQL = f"""
+WITH valid AS ({topics.VALID_REQUESTS_SQL}),
+lagged AS (
+    SELECT date_trunc('hour', timezone('UTC', ts)) AS hour,
+        (epoch_us(timezone('UTC', ts)) - epoch_us(date_time)) / 1e6 AS lag
+    FROM valid
+)
+SELECT hour, count(*) AS requests, count(*) FILTER (WHERE lag > 3600) AS late_over_hour,
+    avg(lag) AS mean_lag_seconds, max(lag) AS max_lag_seconds
+FROM lagged GROUP BY hour
+"""
+
+LATE_REQUESTS_SQL = f"""
+WITH changes AS ({changelog.LATEST_REQUEST_CHANGELOG_SQL}),
+valid AS ({topics.VALID_REQUESTS_SQL})
+SELECT c.key, c.seq, v.user_name, v.date_time AS own_date_time, c.date_time AS stored_date_time,
+    c.required_action AS stored_action,
+    CASE WHEN v.date_time <= TIMESTAMP '1970-01-01 00:00:00' THEN 'before_seed'
+         WHEN v.date_time = c.date_time THEN 'tie' ELSE 'late' END AS kind
+FROM changes c JOIN valid v ON v.key = c.key AND v.seq = c.seq
+WHERE NOT c.fresh
+"""

@@ -229,3 +229,76 @@ def catalog_quarantine(raw: DataFrame) -> DataFrame:
     return distinct_records(
         classify_listings(raw).where(F.col("reason").isNotNull()).select("key", "seq", "ts", "value", "reason")
     )
+
+
+# Reference SQL (DuckDB, tables registered under their names) for the request
+# validation, used to test the Spark plans above.
+_REQUEST_FIELDS_SQL = """
+    CASE WHEN is_object AND json_type(value, '$.carModel') NOT IN ('NULL', 'OBJECT', 'ARRAY')
+         THEN json_extract_string(value, '$.carModel') END AS car_model,
+    CASE WHEN is_object AND json_type(value, '$.userName') NOT IN ('NULL', 'OBJECT', 'ARRAY')
+         THEN json_extract_string(value, '$.userName') END AS user_name,
+    CASE WHEN is_object AND json_type(value, '$.requiredAction') NOT IN ('NULL', 'OBJECT', 'ARRAY')
+         THEN json_extract_string(value, '$.requiredAction') END AS required_action,
+    CASE WHEN is_object AND json_type(value, '$.dateTime') = 'VARCHAR'
+         THEN json_extract_string(value, '$.dateTime') END AS date_time_text
+"""
+
+CLASSIFIED_REQUESTS_SQL = f"""
+WITH distinct_records AS (SELECT DISTINCT seq, key, value, ts FROM car_requests),
+checked AS (
+    SELECT *, coalesce(json_valid(value), false) AS one_document FROM distinct_records
+),
+shaped AS (
+    SELECT *, one_document AND CASE WHEN one_document THEN json_type(value) = 'OBJECT' ELSE false END AS is_object FROM checked
+),
+decoded AS (
+    SELECT seq, key, value, ts, one_document, is_object, {_REQUEST_FIELDS_SQL} FROM shaped
+),
+timed AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(date_time_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+             THEN try_strptime(date_time_text, '%Y-%m-%dT%H:%M:%S') END AS date_time
+    FROM decoded
+)
+SELECT *,
+    CASE WHEN key IS NULL THEN 'null_key'
+         WHEN value IS NULL THEN 'null_value'
+         WHEN NOT one_document THEN 'bad_json'
+         WHEN date_time_text IS NULL THEN 'no_date_time'
+         WHEN date_time IS NULL THEN 'bad_date_time' END AS reason
+FROM timed
+"""
+
+VALID_REQUESTS_SQL = f"""
+SELECT key, seq, ts, car_model, date_time, user_name, required_action
+FROM ({CLASSIFIED_REQUESTS_SQL}) WHERE reason IS NULL
+"""
+
+REQUEST_QUARANTINE_SQL = f"""
+SELECT key, seq, ts, value, reason FROM ({CLASSIFIED_REQUESTS_SQL}) WHERE reason IS NOT NULL
+"""
+
+CLASSIFIED_LISTINGS_SQL = """
+WITH distinct_records AS (SELECT DISTINCT seq, key, value, ts FROM car_listings)
+SELECT *,
+    value IS NULL AS is_tombstone,
+    CASE WHEN key IS NULL THEN 'null_key'
+         WHEN value IS NULL THEN NULL
+         WHEN NOT coalesce(json_valid(value), false) THEN 'bad_json'
+         WHEN json_type(value) <> 'OBJECT' THEN 'bad_json' END AS reason,
+    CASE WHEN value IS NOT NULL AND coalesce(json_valid(value), false) AND json_type(value) = 'OBJECT'
+              AND json_type(value, '$.carModel') NOT IN ('NULL', 'OBJECT', 'ARRAY')
+         THEN json_extract_string(value, '$.carModel') END AS car_model,
+    CASE WHEN value IS NOT NULL AND coalesce(json_valid(value), false) AND json_type(value) = 'OBJECT'
+              AND json_type(value, '$.isReserved') = 'BOOLEAN'
+         THEN CAST(json_extract_string(value, '$.isReserved') AS BOOLEAN) END AS is_reserved,
+    CASE WHEN value IS NOT NULL AND coalesce(json_valid(value), false) AND json_type(value) = 'OBJECT'
+              AND json_type(value, '$.renterName') NOT IN ('NULL', 'OBJECT', 'ARRAY')
+         THEN json_extract_string(value, '$.renterName') END AS renter_name
+FROM distinct_records
+"""
+
+CATALOG_QUARANTINE_SQL = f"""
+SELECT key, seq, ts, value, reason FROM ({CLASSIFIED_LISTINGS_SQL}) WHERE reason IS NOT NULL
+"""
