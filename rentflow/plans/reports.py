@@ -114,6 +114,22 @@ def _periods(d: reservations.Decisions) -> DataFrame:
     )
 
 
+def user_hold_summary(spark: SparkSession, data_dir: str, now: str = NOW_DEFAULT) -> DataFrame:
+    """Per renter (exact name; a null user is one group): grants, holds still open and time held.
+
+    ``held_seconds`` sums closed holds by arrival time; ``open_holds`` counts
+    grants not yet released, which are cars the user holds at the end.
+    """
+    periods = _periods(_decide(spark, data_dir, now))
+    closed = F.col("held_seconds").isNotNull()
+    return periods.groupBy("renter_name").agg(
+        F.count(F.lit(1)).alias("grants"),
+        _count_if(~closed).alias("open_holds"),
+        F.coalesce(F.sum("held_seconds"), F.lit(0.0)).alias("held_seconds"),
+        F.avg("held_seconds").alias("mean_held_seconds"),
+    )
+
+
 def car_utilization_daily(
     spark: SparkSession, data_dir: str, now: str = NOW_DEFAULT, horizon: str = HORIZON_DEFAULT
 ) -> DataFrame:

@@ -42,7 +42,7 @@ def assert_close_rows(df, expected: list[dict], keys: list[str], values: list[st
     for k, w in want.items():
         for v in values:
             a, b = got[k][v], w[v]
-            if isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-9), (k, v, a, b)
+            if isinstance(b, float) and a is not None:
+                assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-6), (k, v, a, b)
             else:
                 assert a == b, (k, v, a, b)

@@ -118,6 +118,19 @@ def test_periods_and_utilization(spark, case):
     assert_same(rows_of(reports.car_utilization_daily(spark, folder), cols), dict_rows(rows, cols))
 
 
+def test_user_hold_summary(spark, case):
+    folder, _, _, exp = case
+    per_user = defaultdict(list)
+    for p in periods(exp):
+        per_user[p["renter_name"]].append(p["held_seconds"])
+    rows = []
+    for u, held in per_user.items():
+        closed = [h for h in held if h is not None]
+        rows.append({"renter_name": u, "grants": len(held), "open_holds": len(held) - len(closed),
+                     "held_seconds": sum(closed), "mean_held_seconds": sum(closed) / len(closed) if closed else None})
+    assert_close_rows(reports.user_hold_summary(spark, folder), rows, ["renter_name"], ["grants", "open_holds", "held_seconds", "mean_held_seconds"])
+
+
 def test_outcome_counts(spark, case):
     folder, _, _, exp = case
     dec = exp["decisions"]
