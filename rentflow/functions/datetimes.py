@@ -42,8 +42,20 @@ def iso_text(ts: Column) -> Column:
 
 
 def ntz_epoch_micros(ntz: Column) -> Column:
-    """Microseconds from 1970-01-01T00:00:00 to a zone-less time, read as UTC."""
-    return F.timestamp_diff("MICROSECOND", seed(), ntz)
+    """Microseconds from 1970-01-01T00:00:00 to a zone-less time (whole seconds), read as UTC.
+
+    Built from the value's date and clock fields, which no session time zone
+    touches; ``timestamp_diff`` on zone-less values shifts times that fall in
+    a daylight-saving gap of the session zone.
+    """
+    days = F.unix_date(F.to_date(ntz)).cast("long")
+    seconds = (F.hour(ntz) * 3600 + F.minute(ntz) * 60 + F.second(ntz)).cast("long")
+    return days * F.lit(86_400_000_000) + seconds * F.lit(1_000_000)
+
+
+def ntz_from_epoch_micros(us: Column) -> Column:
+    """The zone-less time that many microseconds after 1970-01-01T00:00:00 (interval arithmetic, no zone)."""
+    return seed() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (us / F.lit(1_000_000)).cast("decimal(18,6)"))
 
 
 def lag_seconds(ts: Column, ntz: Column) -> Column:

@@ -74,3 +74,34 @@ def test_scans_read_only_topic_columns(spark):
     req = topics.read_requests(spark, folder)
     plan = topics.valid_requests(req)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<seq:bigint,key:string,value:string,ts:timestamp>" in plan
+
+
+def test_session_time_zone_does_not_matter(spark):
+    """Zone-less client times and UTC days stay put in a session zone with daylight saving."""
+    from rentflow.plans import reports
+
+    folder = f"{data_root()}/odd"
+
+    def render(df):
+        cols = [
+            F.unix_micros(F.col(f.name)).alias(f.name) if f.dataType.simpleString() == "timestamp" else F.col(f.name).cast("string")
+            for f in df.schema.fields
+        ]
+        return Counter(tuple(r) for r in df.select(*cols).collect())
+
+    def run():
+        req, lst = topics.read_requests(spark, folder), topics.read_listings(spark, folder)
+        return (
+            render(reservations.output_records(reservations.decide(req, lst, now=NOW_DEFAULT).frame)),
+            render(reports.request_lag_by_hour(spark, folder)),
+            render(reports.car_utilization_daily(spark, folder)),
+        )
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        base = run()
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert run() == base
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
