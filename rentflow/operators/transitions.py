@@ -11,12 +11,12 @@ as a small Python kernel over Arrow batches of rows sorted by
 batches, no per-group Python call.
 
 Hot keys are split like the other scans. For each ``(key, segment)`` a first
-pass computes the segment's *transfer table*: the exit state for each entry
-state that can make a difference (free, or held by a user who cancels in the
-segment; any other holder passes through unchanged). A per-key pass over
-those small tables in segment order gives every segment its entry state,
-and a final pass decides each command. Nothing but the tables, one row
-per entry state of a segment, is gathered per key.
+pass computes the segment's *transfer table* in one forward pass: the exit
+state for each entry state that can make a difference (free, or held by a
+user who cancels in the segment; any other holder passes through unchanged).
+A per-key pass over those small tables in segment order gives every segment
+its entry state, and a final pass decides each command. No pass holds more
+than one segment's table, one row per entry state, in memory.
 """
 
 from __future__ import annotations
@@ -228,62 +228,113 @@ def _arrow_schema(schema: T.StructType) -> pa.Schema:
     return pa.schema([pa.field(f.name, mapping[type(f.dataType)]) for f in schema.fields])
 
 
-def segment_transfer(reserves: list, users: list, models: list, times: list) -> list[tuple]:
-    """Transfer table of one segment's commands.
+_FREE = ("free",)
+# Rows per Arrow batch a kernel emits.
+_OUT_ROWS = 8192
 
-    Returns rows ``(entry_held, entry_user, exit_held, exit_user, last)`` where
-    ``last`` is the index of the last accepted command on that path, or -1.
-    ``g[p]`` is the outcome of starting free at position ``p``: a reserve at
-    ``p`` is accepted, and the car stays held until that user's next cancel,
-    after which it is free again.
+
+class TransferBuilder:
+    """The transfer table of one segment, built in a single forward pass.
+
+    Every entry state that can matter (free, or held by a user who cancels
+    in the segment) is followed at once. Entry states whose paths reach the
+    same state by the same accepted command are merged (union-find), and a
+    merge happens only at an accepted command, so the work is linear in the
+    commands and the memory linear in the distinct users, not in the rows.
+    An entry held by a user who never cancels passes through unchanged and
+    is left out of the table.
     """
-    n = len(reserves)
-    g_held = [False] * (n + 1)
-    g_user = [None] * (n + 1)
-    g_last = [-1] * (n + 1)
-    next_cancel: dict = {}
-    for p in range(n - 1, -1, -1):
-        if reserves[p]:
-            q = next_cancel.get(users[p], -1)
-            if q < 0:
-                g_held[p], g_user[p], g_last[p] = True, users[p], p
+
+    def __init__(self):
+        self.parent: list[int] = []
+        self.info: list[list] = []
+        self.at: dict = {}
+        self.entries: dict = {}
+        g = self._new(False, None, None)
+        self.entries[_FREE] = g
+        self.at[_FREE] = [g]
+
+    def _new(self, held, holder, accepted) -> int:
+        self.parent.append(len(self.parent))
+        self.info.append([held, holder, accepted])
+        return len(self.parent) - 1
+
+    def _find(self, g: int) -> int:
+        root = g
+        while self.parent[root] != root:
+            root = self.parent[root]
+        while self.parent[g] != root:
+            self.parent[g], g = root, self.parent[g]
+        return root
+
+    def _merge(self, groups: list[int], held, holder, accepted) -> int:
+        root = groups[0]
+        for g in groups[1:]:
+            self.parent[g] = root
+        self.info[root] = [held, holder, accepted]
+        return root
+
+    def add(self, reserve: bool, user, accepted: tuple) -> None:
+        """Feed one command; ``accepted`` describes it in case a path accepts it."""
+        if reserve:
+            free = self.at.pop(_FREE, None)
+            if free:
+                self.at.setdefault(("held", user), []).append(self._merge(free, True, user, accepted))
+            return
+        key = ("held", user)
+        held = self.at.pop(key, [])
+        if key not in self.entries:
+            # The first cancel by this user: the entry "held by user" joins in, still untouched.
+            g = self._new(True, user, None)
+            self.entries[key] = g
+            held.append(g)
+        if held:
+            self.at.setdefault(_FREE, []).append(self._merge(held, False, None, accepted))
+
+    def rows(self):
+        """(entry_held, entry_user, exit_held, exit_user, accepted command or None) per entry state."""
+        for entry, g in self.entries.items():
+            held, holder, accepted = self.info[self._find(g)]
+            if entry is _FREE:
+                yield False, None, held, holder, accepted
             else:
-                g_held[p], g_user[p] = g_held[q + 1], g_user[q + 1]
-                g_last[p] = g_last[q + 1] if g_last[q + 1] >= 0 else q
-        else:
-            g_held[p], g_user[p], g_last[p] = g_held[p + 1], g_user[p + 1], g_last[p + 1]
-            next_cancel[users[p]] = p
-    rows = [(False, None, g_held[0], g_user[0], g_last[0])]
-    for user, q in next_cancel.items():
-        last = g_last[q + 1] if g_last[q + 1] >= 0 else q
-        rows.append((True, user, g_held[q + 1], g_user[q + 1], last))
-    return rows
+                yield True, entry[1], held, holder, accepted
+
+
+def segment_transfer(reserves: list, users: list, models: list, times: list, seqs: list | None = None) -> list[tuple]:
+    """Transfer table of a list of commands (see :class:`TransferBuilder`)."""
+    builder = TransferBuilder()
+    for i, reserve in enumerate(reserves):
+        builder.add(reserve, users[i], (reserve, users[i], models[i], times[i], seqs[i] if seqs else i))
+    return list(builder.rows())
+
+
+def _empty(schema: T.StructType) -> dict[str, list]:
+    return {f.name: [] for f in schema.fields}
 
 
 def _transfer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Kernel of the summary pass: one transfer table per (key, segment)."""
-    out: dict[str, list] = {f.name: [] for f in TRANSFER_SCHEMA.fields}
+    """Kernel of the summary pass: one transfer table per (key, segment), rows streamed through."""
+    out = _empty(TRANSFER_SCHEMA)
     group = None
-    buf: list[list] = [[], [], [], [], []]
+    builder = None
 
-    def flush():
-        if group is None:
-            return
-        reserves, users, models, times, seqs = buf
-        for entry_held, entry_user, exit_held, exit_user, last in segment_transfer(reserves, users, models, times):
+    def emit():
+        for entry_held, entry_user, exit_held, exit_user, acc in builder.rows():
             out["key"].append(group[0])
             out[scan.SEGMENT].append(group[1])
             out["entry_held"].append(entry_held)
             out["entry_user"].append(entry_user)
             out["exit_held"].append(exit_held)
             out["exit_user"].append(exit_user)
-            out["accepted"].append(last >= 0)
-            if last >= 0:
-                out["state_reserved"].append(bool(reserves[last]))
-                out["state_renter"].append(users[last] if reserves[last] else None)
-                out["state_model"].append(models[last])
-                out["state_time"].append(times[last])
-                out["state_since"].append(seqs[last] if reserves[last] else None)
+            out["accepted"].append(acc is not None)
+            if acc is not None:
+                reserve, user, model, time, seq = acc
+                out["state_reserved"].append(bool(reserve))
+                out["state_renter"].append(user if reserve else None)
+                out["state_model"].append(model)
+                out["state_time"].append(time)
+                out["state_since"].append(seq if reserve else None)
             else:
                 for name in ("state_reserved", "state_renter", "state_model", "state_time", "state_since"):
                     out[name].append(None)
@@ -299,15 +350,15 @@ def _transfer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for i in range(len(keys)):
             g = (keys[i], segs[i])
             if g != group:
-                flush()
-                group = g
-                buf = [[], [], [], [], []]
-            buf[0].append(reserves[i])
-            buf[1].append(users[i])
-            buf[2].append(models[i])
-            buf[3].append(times[i])
-            buf[4].append(seqs[i])
-    flush()
+                if builder is not None:
+                    emit()
+                group, builder = g, TransferBuilder()
+            builder.add(reserves[i], users[i], (reserves[i], users[i], models[i], times[i], seqs[i]))
+        if len(out["key"]) >= _OUT_ROWS:
+            yield _batch_of(out, TRANSFER_SCHEMA)
+            out = _empty(TRANSFER_SCHEMA)
+    if builder is not None:
+        emit()
     yield _batch_of(out, TRANSFER_SCHEMA)
 
 
@@ -323,47 +374,48 @@ def _batch_of(cols: dict[str, list], schema: T.StructType) -> pa.RecordBatch:
 
 
 def _entry_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Kernel of the per-key pass: walk transfer tables in segment order, emit each segment's entry state."""
-    out: dict[str, list] = {f.name: [] for f in ENTRY_SCHEMA.fields}
-    rows: list = []
-    key = None
-
-    def flush():
-        if key is None:
-            return
-        state = CarState()
-        by_seg: dict = {}
-        for r in rows:
-            by_seg.setdefault(r[0], {})[(r[1], r[2])] = r
-        for seg in sorted(by_seg):
-            out["key"].append(key)
-            out[scan.SEGMENT].append(seg)
-            out["state_reserved"].append(state.flag)
-            out["state_renter"].append(state.renter)
-            out["state_model"].append(state.model)
-            out["state_time"].append(state.time)
-            out["state_since"].append(state.since)
-            table = by_seg[seg]
-            held = state.flag is True
-            entry = (True, state.renter) if held else (False, None)
-            r = table.get(entry)
-            if r is not None and r[5]:
-                state = CarState(r[6], r[7], r[8], r[9], r[10])
+    """Kernel of the per-key pass: walk transfer tables in segment order, emit each segment's entry state.
 
+    Rows arrive sorted by (key, segment); only one segment's table is held at a time.
+    """
+    out = _empty(ENTRY_SCHEMA)
+    key = seg = None
+    state = CarState()
+    table: dict = {}
+
+    def close():
+        nonlocal state
+        out["key"].append(key)
+        out[scan.SEGMENT].append(seg)
+        out["state_reserved"].append(state.flag)
+        out["state_renter"].append(state.renter)
+        out["state_model"].append(state.model)
+        out["state_time"].append(state.time)
+        out["state_since"].append(state.since)
+        entry = (True, state.renter) if state.flag is True else (False, None)
+        r = table.get(entry)
+        if r is not None and r[0]:
+            state = CarState(*r[1:])
+
+    names = ("key", scan.SEGMENT, "entry_held", "entry_user", "accepted", "state_reserved", "state_renter", "state_model")
     for batch in batches:
-        names = ("key", scan.SEGMENT, "entry_held", "entry_user", "exit_held", "exit_user", "accepted")
-        cols = [batch.column(n).to_pylist() for n in names + ("state_reserved", "state_renter", "state_model")]
+        cols = [batch.column(n).to_pylist() for n in names]
         times = _time_micros(batch.column("state_time"))
         since = batch.column("state_since").to_pylist()
         for i in range(batch.num_rows):
-            if cols[0][i] != key:
-                flush()
-                key = cols[0][i]
-                rows = []
-            rows.append(
-                (cols[1][i], cols[2][i], cols[3][i], cols[4][i], cols[5][i], cols[6][i], cols[7][i], cols[8][i], cols[9][i], times[i], since[i])
-            )
-    flush()
+            k, sg = cols[0][i], cols[1][i]
+            if k != key or sg != seg:
+                if key is not None:
+                    close()
+                if k != key:
+                    state = CarState()
+                key, seg, table = k, sg, {}
+            table[(cols[2][i], cols[3][i])] = (cols[4][i], cols[5][i], cols[6][i], cols[7][i], times[i], since[i])
+        if len(out["key"]) >= _OUT_ROWS:
+            yield _batch_of(out, ENTRY_SCHEMA)
+            out = _empty(ENTRY_SCHEMA)
+    if key is not None:
+        close()
     yield _batch_of(out, ENTRY_SCHEMA)
 
 
