@@ -26,20 +26,6 @@ from rentflow.sources import topics
 REQUEST = "request"
 LISTING = "listing"
 
-EVENT_COLUMNS = [
-    "key",
-    "seq",
-    "ts",
-    "kind",
-    "user_name",
-    "car_model",
-    "date_time",
-    "required_action",
-    "is_tombstone",
-    "listed_model",
-    "listed_reserved",
-    "listed_renter",
-]
 
 
 def events(requests_raw: DataFrame, listings_raw: DataFrame) -> DataFrame:

@@ -123,7 +123,7 @@ def channel_of(outcome: Column) -> Column:
     return F.when(outcome.isin(*ACCEPTED), F.lit(RENTED)).otherwise(F.lit(EXCEPTION))
 
 
-def rented_value(frame_cols=None) -> Column:
+def rented_value() -> Column:
     """Rented-car record: state after the command, nulls written out."""
     return F.to_json(
         F.struct(
