@@ -27,7 +27,6 @@ REQUEST = "request"
 LISTING = "listing"
 
 
-
 def events(requests_raw: DataFrame, listings_raw: DataFrame) -> DataFrame:
     """Valid records of both topics as one frame of events (copies still present)."""
     req = topics.valid_request_rows(requests_raw).select(
