@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rentflow import NOW_DEFAULT
 from rentflow.operators import changelog, reservations
+from rentflow.operators.transitions import REJECTED
 from rentflow.sources import sinks, topics
 
 
@@ -126,3 +127,16 @@ def rejection_messages(spark: SparkSession, data_dir: str, now: str = NOW_DEFAUL
 
 def rejected_changes(spark: SparkSession, data_dir: str, now: str = NOW_DEFAULT) -> DataFrame:
     return reservations.rejected_changes(decisions(spark, data_dir, now))
+
+
+def exception_projection(spark: SparkSession, data_dir: str, now: str = NOW_DEFAULT) -> DataFrame:
+    """Rejections cut down to what the user-exception output carries, keyed as the causing record."""
+    return reservations.rejected_changes(decisions(spark, data_dir, now)).select("key", "seq", "message", "date_time")
+
+
+def rejection_state_carry(spark: SparkSession, data_dir: str, now: str = NOW_DEFAULT) -> DataFrame:
+    """Rejected commands with the state they carry forward unchanged (a missing time becomes ``now``)."""
+    d = decisions(spark, data_dir, now)
+    return d.frame.where(F.col("outcome").isin(*REJECTED)).select(
+        "key", "seq", "outcome", "car_model", "renter_name", "is_reserved", "date_time"
+    )

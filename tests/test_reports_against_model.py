@@ -97,6 +97,18 @@ def test_state_views(spark, case):
     assert reports.reservation_alternation_audit(spark, folder).count() == 0
 
 
+def test_rejection_views(spark, case):
+    folder, _, _, exp = case
+    rej = [d for d in exp["decisions"] if d["outcome"] in REJECTED]
+    rows = [{"key": d["key"], "seq": d["seq"], "message": d["message"], "date_time": d["state_date_time"]} for d in rej]
+    cols = ["key", "seq", "message", "date_time"]
+    assert_same(rows_of(core.exception_projection(spark, folder), cols), dict_rows(rows, cols))
+    rows = [{"key": d["key"], "seq": d["seq"], "outcome": d["outcome"], "car_model": d["state_car_model"], "renter_name": d["renter_name"],
+             "is_reserved": d["is_reserved"], "date_time": d["state_date_time"]} for d in rej]
+    cols = ["key", "seq", "outcome", "car_model", "renter_name", "is_reserved", "date_time"]
+    assert_same(rows_of(core.rejection_state_carry(spark, folder), cols), dict_rows(rows, cols))
+
+
 def test_periods_and_utilization(spark, case):
     folder, _, _, exp = case
     ps = periods(exp)
