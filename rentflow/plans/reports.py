@@ -80,37 +80,36 @@ def reservation_periods(spark: SparkSession, data_dir: str, now: str = NOW_DEFAU
     """Every grant paired with the release that closed it (open holds have null ends).
 
     The state machine tags each release with the seq of the grant it closes,
-    so pairing is an equi-join on ``(key, seq)``, not an ordered walk.
+    so pairing is a grouping on ``(key, grant seq)``, not an ordered walk.
     """
     return _periods(_decide(spark, data_dir, now))
 
 
 def _periods(d: reservations.Decisions) -> DataFrame:
-    grants = d.frame.where(F.col("outcome") == F.lit(RESERVED)).select(
-        "key",
-        F.col("seq").alias("start_seq"),
-        "renter_name",
-        F.col("date_time").alias("reserved_at"),
-        F.col("ts").alias("start_ts"),
-    )
-    releases = d.frame.where(F.col("outcome") == F.lit(RELEASED)).select(
+    """Grants paired with their releases: a release carries the seq of the grant it closes.
+
+    Pairing is one aggregation on ``(key, grant seq)`` over the accepted
+    changes, so the decisions are computed once and shuffled once.
+    """
+    granted = F.col("outcome") == F.lit(RESERVED)
+    released = F.col("outcome") == F.lit(RELEASED)
+    acc = d.frame.where(granted | released).select(
         "key",
-        F.col("hold_seq").alias("start_seq"),
-        F.col("seq").alias("end_seq"),
-        F.col("date_time").alias("released_at"),
-        F.col("ts").alias("end_ts"),
+        F.when(granted, F.col("seq")).otherwise(F.col("hold_seq")).alias("start_seq"),
+        F.when(granted, F.struct("renter_name", F.col("date_time").alias("reserved_at"), F.col("ts").alias("start_ts"))).alias("g"),
+        F.when(released, F.struct(F.col("seq").alias("end_seq"), F.col("date_time").alias("released_at"), F.col("ts").alias("end_ts"))).alias("r"),
     )
-    joined = grants.join(releases, ["key", "start_seq"], "left")
-    return joined.select(
+    pairs = acc.groupBy("key", "start_seq").agg(F.max("g").alias("g"), F.max("r").alias("r"))
+    return pairs.select(
         "key",
         "start_seq",
-        "renter_name",
-        "reserved_at",
-        "start_ts",
-        "end_seq",
-        "released_at",
-        "end_ts",
-        ((F.unix_micros(F.col("end_ts")) - F.unix_micros(F.col("start_ts"))) / F.lit(1_000_000.0)).alias("held_seconds"),
+        F.col("g.renter_name").alias("renter_name"),
+        F.col("g.reserved_at").alias("reserved_at"),
+        F.col("g.start_ts").alias("start_ts"),
+        F.col("r.end_seq").alias("end_seq"),
+        F.col("r.released_at").alias("released_at"),
+        F.col("r.end_ts").alias("end_ts"),
+        ((F.unix_micros(F.col("r.end_ts")) - F.unix_micros(F.col("g.start_ts"))) / F.lit(1_000_000.0)).alias("held_seconds"),
     )
 
 
