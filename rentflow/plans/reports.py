@@ -626,3 +626,22 @@ SELECT c.key, c.seq, v.user_name, v.date_time AS own_date_time, c.date_time AS s
 FROM changes c JOIN valid v ON v.key = c.key AND v.seq = c.seq
 WHERE NOT c.fresh
 """
+
+LISTING_CHURN_SQL = f"""
+WITH valid AS (SELECT * FROM ({topics.CLASSIFIED_LISTINGS_SQL}) WHERE reason IS NULL),
+walked AS (
+    SELECT *,
+        lag(is_tombstone) OVER (PARTITION BY key ORDER BY seq) AS prev_tombstone,
+        last_value(CASE WHEN NOT is_tombstone THEN value END IGNORE NULLS)
+            OVER (PARTITION BY key ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_upsert_value,
+        row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS from_end
+    FROM valid
+)
+SELECT key,
+    count(*) FILTER (WHERE NOT is_tombstone) AS upserts,
+    count(*) FILTER (WHERE is_tombstone) AS tombstones,
+    count(*) FILTER (WHERE NOT is_tombstone AND prev_upsert_value = value) AS repeat_upserts,
+    count(*) FILTER (WHERE NOT is_tombstone AND prev_tombstone) AS relistings,
+    bool_or(from_end = 1 AND NOT is_tombstone) AS listed_at_end
+FROM walked GROUP BY key
+"""

@@ -24,6 +24,7 @@ CASES = {
     "hot_keys": (reports.hot_keys, reports.HOT_KEYS_SQL),
     "quarantine_daily": (reports.quarantine_daily, reports.QUARANTINE_DAILY_SQL),
     "late_requests": (reports.late_requests, reports.LATE_REQUESTS_SQL),
+    "listing_churn": (reports.listing_churn, reports.LISTING_CHURN_SQL),
 }
 
 
