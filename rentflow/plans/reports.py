@@ -645,3 +645,26 @@ SELECT key,
     bool_or(from_end = 1 AND NOT is_tombstone) AS listed_at_end
 FROM walked GROUP BY key
 """
+
+LISTING_HISTORY_SQL = f"""
+WITH valid AS (SELECT * FROM ({topics.CLASSIFIED_LISTINGS_SQL}) WHERE reason IS NULL),
+walked AS (
+    SELECT *, coalesce(NOT lag(is_tombstone) OVER (PARTITION BY key ORDER BY seq), false) AS was_listed FROM valid
+),
+marked AS (
+    SELECT *, NOT is_tombstone AND NOT was_listed AS opens, is_tombstone AND was_listed AS closes FROM walked
+),
+tagged AS (
+    SELECT *, max(CASE WHEN opens THEN seq END)
+        OVER (PARTITION BY key ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS open_seq
+    FROM marked
+)
+SELECT key, open_seq AS from_seq,
+    min(ts) FILTER (WHERE opens) AS listed_from,
+    min(seq) FILTER (WHERE closes) AS to_seq,
+    min(ts) FILTER (WHERE closes) AS delisted_at,
+    count(*) FILTER (WHERE NOT is_tombstone) AS upserts
+FROM tagged
+WHERE opens OR closes OR (NOT is_tombstone AND was_listed)
+GROUP BY key, open_seq
+"""

@@ -25,6 +25,7 @@ CASES = {
     "quarantine_daily": (reports.quarantine_daily, reports.QUARANTINE_DAILY_SQL),
     "late_requests": (reports.late_requests, reports.LATE_REQUESTS_SQL),
     "listing_churn": (reports.listing_churn, reports.LISTING_CHURN_SQL),
+    "listing_history": (reports.listing_history, reports.LISTING_HISTORY_SQL),
 }
 
 
