@@ -302,3 +302,29 @@ FROM distinct_records
 CATALOG_QUARANTINE_SQL = f"""
 SELECT key, seq, ts, value, reason FROM ({CLASSIFIED_LISTINGS_SQL}) WHERE reason IS NOT NULL
 """
+
+REQUEST_SOURCE_SQL = """
+WITH distinct_records AS (SELECT DISTINCT seq, key, value, ts FROM car_requests),
+shaped AS (
+    SELECT *, CASE WHEN coalesce(json_valid(value), false) THEN json_type(value) = 'OBJECT' ELSE false END AS parsed
+    FROM distinct_records
+)
+SELECT key, seq, ts, parsed,
+    CASE WHEN parsed AND json_type(value, '$.carModel') NOT IN ('NULL', 'OBJECT', 'ARRAY')
+         THEN json_extract_string(value, '$.carModel') END AS car_model,
+    CASE WHEN parsed AND json_type(value, '$.dateTime') NOT IN ('NULL', 'OBJECT', 'ARRAY')
+         THEN json_extract_string(value, '$.dateTime') END AS date_time_text,
+    CASE WHEN parsed AND json_type(value, '$.userName') NOT IN ('NULL', 'OBJECT', 'ARRAY')
+         THEN json_extract_string(value, '$.userName') END AS user_name,
+    CASE WHEN parsed AND json_type(value, '$.requiredAction') NOT IN ('NULL', 'OBJECT', 'ARRAY')
+         THEN json_extract_string(value, '$.requiredAction') END AS required_action
+FROM shaped
+"""
+
+CATALOG_SOURCE_SQL = f"""
+SELECT key, seq, ts, is_tombstone,
+    CASE WHEN value IS NOT NULL AND coalesce(json_valid(value), false)
+         THEN json_type(value) = 'OBJECT' ELSE false END AS parsed,
+    car_model, is_reserved, renter_name
+FROM ({CLASSIFIED_LISTINGS_SQL})
+"""

@@ -14,6 +14,8 @@ from tests.conftest import data_root
 from tests.helpers import assert_close_rows, assert_same, norm, rows_of
 
 CASES = {
+    "request_source": (core.request_source, topics.REQUEST_SOURCE_SQL),
+    "catalog_source": (core.catalog_source, topics.CATALOG_SOURCE_SQL),
     "valid_requests": (core.valid_requests, topics.VALID_REQUESTS_SQL),
     "request_quarantine": (core.request_quarantine, topics.REQUEST_QUARANTINE_SQL),
     "catalog_quarantine": (core.catalog_quarantine, topics.CATALOG_QUARANTINE_SQL),
