@@ -16,7 +16,9 @@ from rentflow.llm.text_batches import text_runs
 
 MARK = "▁"  # stands for a space inside pieces
 #: Words whose pieces a worker remembers, and pairs of pieces. A full memory starts anew.
-KNOWN_WORDS, KNOWN_PAIRS = 800_000, 2_000_000
+KNOWN_WORDS, KNOWN_PAIRS = 400_000, 1_000_000
+#: Bytes of text whose new words are indexed at once. The index takes a few hundred times as much memory as their letters.
+INDEXED_BYTES = 1 << 20
 
 _WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 _UNKNOWN, _OPEN = -1, -2
@@ -59,19 +61,21 @@ class PieceCodec:
             self.first[row, : self.lengths[row]] = [ord(c) for c in self.names[i]]
         self.beyond = self.first.copy()
         self.beyond[np.arange(len(normal)), self.lengths] = _BETWEEN + 1
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.pairs: dict[int, bool] = {}
+        self.words: dict[str, bytes] = {}  # ids of 4 bytes each
+        # Pairs of pieces in order, and whether both stay whole next to each other. The last one is only an end.
+        self.pairs, self.whole = np.array([np.iinfo(np.int64).max]), np.zeros(1, bool)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text."""
         split = [_WORDS.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
-        new = {word for words in split for word in words if word not in self.words}
+        used = set(chain.from_iterable(split))
+        new = used - self.words.keys()
         if len(self.words) + len(new) > KNOWN_WORDS:
             self.words.clear()
-            new = {word for words in split for word in words}
+            new = used
         if new:
             self._learn(sorted(new))
-        return [list(chain.from_iterable(map(self.words.__getitem__, words))) for words in split]
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: list[int]) -> str:
         """The text of these pieces; bytes that are no UTF-8 become replacement characters."""
@@ -80,38 +84,41 @@ class PieceCodec:
     def _learn(self, words: list[str]) -> None:
         joined = " ".join(words)
         points = np.frombuffer(joined.encode("utf-32-le"), np.uint32).copy()
-        points[np.cumsum([len(word) + 1 for word in words[:-1]], dtype=np.int64) - 1] = _BETWEEN
+        sizes = np.array([len(word) for word in words])
+        opens = np.cumsum(sizes + 1) - sizes - 1
+        points[opens[1:] - 1] = _BETWEEN
         start, end, piece = self._places(points)
-        known = np.zeros(len(points), bool)
+        known = points == _BETWEEN
         known[start[end == start + 1]] = True
-        missing = np.flatnonzero(~known & (points != _BETWEEN))
+        missing = np.flatnonzero(~known)
         start, end = np.concatenate([start, missing]), np.concatenate([end, missing + 1])
         piece = np.concatenate([piece, np.full(len(missing), _UNKNOWN)])
-        order = np.argsort(end * (self.width + 1) - (end - start), kind="stable")
-        last: list[int | None] = [None] * (len(points) + 1)
-        back = [0] * (len(points) + 1)
-        last[0] = _OPEN
-        for at in (np.flatnonzero(points == _BETWEEN) + 1).tolist():
-            last[at] = _OPEN
-        fits, pairs, size = self._fits, self.pairs, len(self.names)
-        for a, b, p in zip(start[order].tolist(), end[order].tolist(), piece[order].tolist()):
-            if last[b] is None:
-                before = last[a]
-                key = before * size + p
-                fit = pairs.get(key)
-                if fits(before, p, key) if fit is None else fit:
-                    last[b], back[b] = p, a
-        at = 0
-        for word in words:
-            ids, position = [], at + len(word)
-            while position > at:
-                if last[position] == _UNKNOWN:
-                    ids += [self.byte_ids[b] for b in reversed(joined[position - 1].encode())]
-                else:
-                    ids.append(last[position])
-                position = back[position]
-            self.words[word] = tuple(reversed(ids))
-            at += len(word) + 1
+        # All words are relaxed side by side: first the edges that end at their first letters, then the second ones.
+        depth = end - np.repeat(opens, sizes + 1)[start]
+        order = np.argsort(depth, kind="stable")
+        steps = np.searchsorted(depth[order], np.arange(1, sizes.max() + 2))
+        last, back = np.zeros((2, len(points) + 1), np.int64)
+        last[opens] = _OPEN
+        for low, high in zip(steps.tolist(), steps[1:].tolist()):
+            edges = order[low:high]
+            edges = edges[self._fits(last[start[edges]], piece[edges])]
+            last[end[edges]], back[end[edges]] = piece[edges], start[edges]
+        marked, at = np.zeros(len(points) + 1, bool), opens + sizes
+        while len(at):
+            marked[at] = True
+            at = back[at]
+            at = at[last[at] != _OPEN]
+        places = np.flatnonzero(marked)
+        pieces, cuts = last[places], np.append(np.searchsorted(places, opens), len(places))
+        spelled_words = np.unique(np.searchsorted(cuts, np.flatnonzero(pieces == _UNKNOWN), side="right") - 1).tolist()
+        cuts = cuts.tolist()
+        packed = pieces.astype(np.int32).tobytes()
+        for word, low, high in zip(words, cuts, cuts[1:]):
+            self.words[word] = packed[4 * low : 4 * high]
+        for word in spelled_words:
+            ends, ids = places[cuts[word] : cuts[word + 1]].tolist(), pieces[cuts[word] : cuts[word + 1]].tolist()
+            spelled = [[i] if i != _UNKNOWN else [self.byte_ids[b] for b in joined[end - 1].encode()] for end, i in zip(ends, ids)]
+            self.words[words[word]] = np.array(list(chain.from_iterable(spelled)), np.int32).tobytes()
 
     def _places(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and id of every piece at every place, from a suffix array of the points."""
@@ -131,18 +138,28 @@ class PieceCodec:
         start = suffixes[places]
         return start, start + np.repeat(self.lengths, many), np.repeat(self.ids, many)
 
-    def _fits(self, before: int, piece: int, key: int) -> bool:
-        """Whether merging leaves piece whole behind the piece before it."""
+    def _fits(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Whether merging leaves each piece whole behind the piece before it."""
+        base = len(self.names) + 3
+        pairs = (before - _OPEN) * base + piece - _OPEN
+        at = np.searchsorted(self.pairs, pairs)
+        new = np.unique(pairs[self.pairs[at] != pairs])
+        if len(new):
+            if len(self.pairs) > KNOWN_PAIRS:
+                self.pairs, self.whole = self.pairs[-1:], self.whole[-1:]
+                new = np.unique(pairs)
+            fits = [self._whole(pair // base + _OPEN, pair % base + _OPEN) for pair in new.tolist()]
+            self.pairs, self.whole = np.concatenate([new, self.pairs]), np.concatenate([fits, self.whole])
+            order = np.argsort(self.pairs, kind="stable")
+            self.pairs, self.whole = self.pairs[order], self.whole[order]
+            at = np.searchsorted(self.pairs, pairs)
+        return self.whole[at]
+
+    def _whole(self, before: int, piece: int) -> bool:
         if piece == _UNKNOWN:
-            fit = True
-        elif before < 0:
-            fit = self._merged(self.names[piece]) == [self.names[piece]]
-        else:
-            fit = self._merged(self.names[before] + self.names[piece]) == [self.names[before], self.names[piece]]
-        if len(self.pairs) >= KNOWN_PAIRS:
-            self.pairs.clear()
-        self.pairs[key] = fit
-        return fit
+            return True
+        parts = [self.names[piece]] if before < 0 else [self.names[before], self.names[piece]]
+        return self._merged("".join(parts)) == parts
 
     def _merged(self, text: str) -> list[str]:
         """The definition: join the best neighbours, the leftmost of equals, until none can be joined."""
@@ -171,13 +188,12 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches):
         codec = _codec(model_file)
-        for part in text_runs(batches):
+        for part in text_runs(batches, run_bytes=INDEXED_BYTES):
             texts = [text or "" for text in part.column("text").to_pylist()]
             ids = codec.encode(texts)
-            restored = [codec.decode(i) == text for i, text in zip(ids, texts)]
+            restored = [codec.decode(i.tolist()) == text for i, text in zip(ids, texts)]
             bounds = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
-            flat = np.fromiter(chain.from_iterable(ids), np.int32, bounds[-1])
-            yield pa.record_batch({"doc_id": part.column("doc_id"), "pieces": pa.ListArray.from_arrays(bounds, flat), "restored": pa.array(restored)})
+            yield pa.record_batch({"doc_id": part.column("doc_id"), "pieces": pa.ListArray.from_arrays(bounds, np.concatenate(ids)), "restored": pa.array(restored)})
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return docs.mapInArrow(run, "doc_id long, pieces array<int>, restored boolean")
