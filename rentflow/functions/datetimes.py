@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 SEED_TEXT = "1970-01-01T00:00:00"
 
 # Exactly four-digit year, two-digit fields, a 'T', no fraction, zone or spaces.
-STRICT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+STRICT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def seed() -> Column:

@@ -13,15 +13,8 @@ from pyspark.sql import functions as F
 # A JSON string literal. Possessive quantifiers keep the regex engine from
 # recursing once per character on long strings.
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
-# An innermost object or array: no brackets remain inside once strings are blanked.
-_INNER_CONTAINER = r"\{[^{}\[\]]*\}|\[[^{}\[\]]*\]"
-# A whole document once strings are blanked and containers are folded into '@'.
-_ONE_VALUE = (
-    r"^[ \t\n\r]*(?:@|\"\"|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-    r"|true|false|null)[ \t\n\r]*$"
-)
-# Containers nested deeper than this are treated as malformed.
-MAX_NESTING = 8
+# Spark's parser otherwise takes 'single quotes', NaN and the like, which are no JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _NOT_SCALAR = ("VOID", "OBJECT", "ARRAY")
 
@@ -34,16 +27,20 @@ def _blank_strings(value: Column) -> Column:
     return F.regexp_replace(value, F.lit(_STRING_LITERAL), F.lit('""'))
 
 
-def _skeleton(value: Column) -> Column:
-    s = _blank_strings(value)
-    for _ in range(MAX_NESTING):
-        s = F.regexp_replace(s, F.lit(_INNER_CONTAINER), F.lit("@"))
-    return s
+def is_flat_object(value: Column) -> Column:
+    """True when the text is one pair of braces without others inside; cheap, and says nothing about what they hold."""
+    return _blank_strings(value).rlike(_FLAT_OBJECT)
 
 
 def one_value(value: Column) -> Column:
-    """Skeleton check with a fast path: a flat object needs one regex pass, anything else all of them."""
-    return F.when(_blank_strings(value).rlike(_FLAT_OBJECT), F.lit(True)).otherwise(_skeleton(value).rlike(_ONE_VALUE))
+    """True when the text is exactly one JSON value, however deeply nested, with only white space around it.
+
+    Spark's parsers stop after the first value. So the text is read as the first member of an array
+    whose second one is a mark made from the text: both are found only if the text ends where its value does.
+    """
+    mark = F.hex(F.xxhash64(value))
+    members = F.from_json(F.concat(F.lit("["), value, F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT)
+    return F.coalesce((F.size(members) == 2) & (F.get(members, F.lit(1)) == mark), F.lit(False))
 
 
 def parse_document(value: Column) -> Column:
@@ -51,18 +48,6 @@ def parse_document(value: Column) -> Column:
     return F.try_parse_json(value)
 
 
-def single_document(value: Column, doc: Column) -> Column:
-    """True when ``value`` holds exactly one JSON value with only white space around it.
-
-    Spark's parsers stop after the first value, so text such as ``{..}}`` or
-    ``{..} x`` would parse; the skeleton check rejects anything left over.
-    VARIANT parsing refuses duplicate object keys, which are valid JSON, so
-    objects are also accepted when Jackson can list their keys.
-    """
-    parse_ok = doc.isNotNull() | F.json_object_keys(value).isNotNull()
-    return F.coalesce(value.isNotNull() & parse_ok & one_value(value), F.lit(False))
-
-
 def is_object_text(value: Column) -> Column:
     """True when the first non-white-space character is an opening brace."""
     return F.regexp_extract(value, r"^[ \t\n\r]*(.)", 1) == F.lit("{")

@@ -1,8 +1,7 @@
 """Approximate statistics: distinct users, quantiles and heavy hitters.
 
-These use mergeable sketches (HyperLogLog, quantile summaries) that Spark
-combines map-side, so each shuffle carries one small sketch per group and
-partition instead of rows.
+Quantiles come from mergeable summaries, counts from partial aggregation. Spark
+combines both map-side, so shuffles carry one small row per group and partition.
 """
 
 from __future__ import annotations
@@ -16,18 +15,18 @@ from rentflow.operators import reservations
 from rentflow.plans import reports
 from rentflow.sources import topics
 
-# HLL sketch size (log2 of buckets): about 0.8% relative standard error;
-# small sets are counted exactly by the sketch's list and set modes.
-HLL_LG_K = 14
 # Accuracy of percentile_approx: rank error at most 1/ACCURACY of the row count.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_users_per_car(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated number of distinct non-null user names per car, from an HLL sketch per key."""
+    """Number of distinct non-null user names per car.
+
+    Pairs of car and user are made distinct before cars are counted, so a car with very many
+    users is spread over tasks. The counts are exact, which small sets call for.
+    """
     valid = topics.valid_requests(topics.read_requests(spark, data_dir))
-    sketches = valid.groupBy("key").agg(F.hll_sketch_agg(F.col("user_name"), HLL_LG_K).alias("sk"))
-    return sketches.select("key", F.hll_sketch_estimate("sk").cast("long").alias("distinct_users"))
+    return valid.groupBy("key", "user_name").agg().groupBy("key").agg(F.count("user_name").alias("distinct_users"))
 
 
 def approx_hold_duration_quantiles(
@@ -59,7 +58,7 @@ def approx_top_requesters(spark: SparkSession, data_dir: str, share: float = 0.0
     shuffle carries one row per distinct user and partition; the counts are
     then exact, which is within any error bound a heavy-hitter sketch allows.
     """
-    valid = topics.valid_requests(topics.read_requests(spark, data_dir)).where(F.col("user_name").isNotNull())
-    total = topics.valid_requests(topics.read_requests(spark, data_dir)).select(F.count(F.lit(1))).scalar()
+    valid = topics.valid_requests(topics.read_requests(spark, data_dir))
     counts = valid.groupBy("user_name").agg(F.count(F.lit(1)).alias("requests"))
-    return counts.where(F.col("requests") >= F.lit(share) * total)
+    total = counts.agg(F.sum("requests")).scalar()
+    return counts.where(F.col("user_name").isNotNull() & (F.col("requests") >= F.lit(share) * total))

@@ -472,8 +472,8 @@ def user_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Cars carrying at least ``min_share`` of all valid requests."""
     valid = topics.valid_requests(topics.read_requests(spark, data_dir))
-    total = valid.select(F.count(F.lit(1))).scalar()
     per_key = valid.groupBy("key").agg(F.count(F.lit(1)).alias("requests"))
+    total = per_key.agg(F.sum("requests")).scalar()
     share = F.col("requests") / total
     return per_key.select("key", "requests", share.alias("share")).where(F.col("share") >= F.lit(min_share))
 

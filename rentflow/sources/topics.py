@@ -88,8 +88,7 @@ def _parsed(raw: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     step = raw.select("key", "seq", "ts", "value", J.parse_document(value).alias("_doc"), J.is_object_text(value).alias("_obj"))
-    single = J.single_document(value, F.col("_doc"))
-    return step.select("*", single.alias("_single")).select(
+    return step.select("*", J.one_value(value).alias("_single")).select(
         "*", (F.col("_single") & F.coalesce(F.col("_obj"), F.lit(False))).alias("parsed")
     )
 
@@ -110,19 +109,20 @@ def decode_requests(raw: DataFrame) -> DataFrame:
         "seq",
         "ts",
         "value",
-        F.from_json(value, _REQUEST_JSON, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}).alias("_fj"),
+        F.from_json(value, _REQUEST_JSON, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"} | J.STRICT).alias("_fj"),
         F.coalesce(J.is_object_text(value), F.lit(False)).alias("_obj"),
     )
     fj = F.col("_fj")
-    object_ok = fj.isNotNull() & fj.getField("_corrupt").isNull() & J.one_value(value)
-    other_ok = value.isNotNull() & J.parse_document(value).isNotNull() & J.one_value(value)
-    single = F.coalesce(F.when(F.col("_obj"), object_ok).otherwise(other_ok), F.lit(False))
+    object_ok = fj.isNotNull() & fj.getField("_corrupt").isNull() & J.is_flat_object(value)
+    single = F.coalesce(F.when(F.col("_obj") & object_ok, F.lit(True)).otherwise(J.one_value(value)), F.lit(False))
     step = step.select("*", single.alias("_single")).select("*", (F.col("_single") & F.col("_obj")).alias("parsed"))
     cols = [F.col(c) for c in ("key", "seq", "ts", "value", "parsed", "_single", "_fj")]
     for name, out in REQUEST_FIELDS.items():
         text = fj.getField(name)
         container = text.startswith("{") | text.startswith("[")
-        scalar = J.is_scalar_type(J.field_type(J.parse_document(value), name))
+        doc = J.parse_document(value)
+        # A repeated key leaves no typed document; then text that is no JSON itself must have been a string.
+        scalar = F.when(doc.isNull(), J.parse_document(text).isNull()).otherwise(J.is_scalar_type(J.field_type(doc, name)))
         cols.append(F.when(F.col("parsed"), F.when(container, F.when(scalar, text)).otherwise(text)).alias(out))
     return step.select(*cols)
 
@@ -158,7 +158,7 @@ def classify_requests(raw: DataFrame) -> DataFrame:
     # Only rows whose dateTime failed need to know whether it was a JSON string.
     doc = J.parse_document(F.col("value"))
     dt_type = J.field_type(doc, "dateTime")
-    dt_is_string = F.when(doc.isNull(), F.col("date_time_text").isNotNull()).otherwise(
+    dt_is_string = F.when(doc.isNull(), J.parse_document(F.col("date_time_text")).isNull()).otherwise(
         F.coalesce(dt_type == F.lit("STRING"), F.lit(False))
     )
     reason = (

@@ -4,7 +4,7 @@ Every scenario lists catalogue records and requests for the car ``BMW`` in
 arrival order and states the decisions that follow, including the ones the
 rules make surprising: late and tied requests, replays by re-listing,
 tombstones that keep a hold, null users and JSON quoting in messages.
-The user names and times are made up for the test.
+The first six use the car, users and times of a known set of example requests; the others are made up for the test.
 """
 
 from __future__ import annotations
