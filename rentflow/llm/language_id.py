@@ -90,15 +90,12 @@ class LanguageModel:
         return -sum(np.log(self.chances(cells, values)[language] + 1e-12) for language, cells, values in rows)
 
 
-def _gram_rows(column: str):
-    def run(batches):
-        for part in text_runs(batches):
-            grams = [gram_cells(text or "") for text in part.column("text").to_pylist()]
-            yield pa.record_batch(
-                {column: part.column(column), "cells": pa.array([c for c, _ in grams], pa.list_(pa.int32())), "counts": pa.array([n for _, n in grams], pa.list_(pa.int32()))}
-            )
-
-    return run
+def _gram_rows(batches):
+    """Language, used cells and their counts, the latter as bytes of 32-bit numbers."""
+    for part in text_runs(batches):
+        grams = [gram_cells(text or "") for text in part.column("text").to_pylist()]
+        cells, counts = ([values.astype(np.int32).tobytes() for values in kind] for kind in zip(*grams))
+        yield pa.record_batch({"lang": part.column("lang"), "cells": pa.array(cells, pa.binary()), "counts": pa.array(counts, pa.binary())})
 
 
 def _presence(batches):
@@ -127,9 +124,9 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     counts = docs.groupBy("lang").count().select("lang", (2 * F.lit(share) / F.col("count")).alias("part"))
     drawn = docs.select("doc_id", "lang").join(F.broadcast(counts), "lang")
     drawn = drawn.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("part") * 1_000_000).select("doc_id").limit(4 * sample)
-    rows = docs.join(F.broadcast(drawn), "doc_id").select("lang", "text").mapInArrow(_gram_rows("lang"), "lang string, cells array<int>, counts array<int>")
+    rows = docs.join(F.broadcast(drawn), "doc_id").select("lang", "text").mapInArrow(_gram_rows, "lang string, cells binary, counts binary")
     number = {language: k for k, language in enumerate(languages)}
-    known = [(number[r["lang"]], np.array(r["cells"]), np.array(r["counts"])) for r in rows.collect() if r["cells"]]
+    known = [(number[r["lang"]], np.frombuffer(r["cells"], np.int32), np.frombuffer(r["counts"], np.int32)) for r in rows.collect() if r["cells"]]
     order = np.random.default_rng(0).permutation(len(known))
     model.learn([known[k] for k in order])
     return model

@@ -81,24 +81,28 @@ def quality_scores(column: pa.Array, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
 
 
-def _shares(batches):
+def _counts(batches):
+    """Label, used cells and their counts, the latter as bytes of 32-bit numbers."""
     for part in text_runs(batches):
         rows = []
         for k in range(part.num_rows):
             counts = np.bincount(feature_cells(part.column("text").slice(k, 1))[0], minlength=CELLS)
             used = np.flatnonzero(counts)
-            rows.append((used, counts[used]))
-        yield pa.record_batch(
-            {"label": part.column("label"), "cells": pa.array([r[0] for r in rows], pa.list_(pa.int32())), "counts": pa.array([r[1] for r in rows], pa.list_(pa.int32()))}
-        )
+            rows.append((used.astype(np.int32).tobytes(), counts[used].astype(np.int32).tobytes()))
+        cells, counts = zip(*rows)
+        yield pa.record_batch({"label": part.column("label"), "cells": pa.array(cells, pa.binary()), "counts": pa.array(counts, pa.binary())})
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
     """Learn from at most sample documents of docs whose quality labels has as 0 or 1."""
     texts = labelled_texts(docs, labels, "quality", sample).select("label", "text")
-    rows = texts.mapInArrow(_shares, "label int, cells array<int>, counts array<int>").collect()
-    known = [(r["label"], np.array(r["cells"]), np.array(r["counts"]) / sum(r["counts"])) for r in rows if r["cells"]]
-    return QualityModel.learn(sorted(known, key=lambda r: (r[0], len(r[1]), r[1].tolist())))
+    rows = texts.mapInArrow(_counts, "label int, cells binary, counts binary").collect()
+    known = []
+    for row in rows:
+        if row["cells"]:
+            counts = np.frombuffer(row["counts"], np.int32)
+            known.append((row["label"], np.frombuffer(row["cells"], np.int32), counts / counts.sum()))
+    return QualityModel.learn(sorted(known, key=lambda r: (r[0], r[1].tobytes(), r[2].tobytes())))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
