@@ -127,6 +127,10 @@ def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str =
     return cleaned.withColumn("n_chars", F.length("text").cast(schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned
 
 
+def _count(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
 def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -134,6 +138,6 @@ def _joined(spans: Column) -> Column:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Number of plain secrets per kind, a checksum of their places, and the places of all secrets."""
     found = find_secrets(spark.read.parquet(f"{folder}/documents.parquet"))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in PLAIN_KINDS]
+    counts = [_count(kind).alias(f"n_{kind}") for kind in PLAIN_KINDS]
     plain = F.filter("spans", lambda s: s["kind"].isin(*PLAIN_KINDS))
     return found.select("doc_id", *counts, F.sha2(_joined(plain), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
