@@ -12,6 +12,8 @@ from rentflow.llm.text_batches import byte_codes, text_runs, utf8, word_hashes
 
 #: Labelled texts to learn from, and the most words that are taken from them.
 SAMPLE, LEARNED_WORDS = 20_000, 5_000
+#: Toxic texts that a word must be found in to be learned.
+LEAST = 3
 #: An insult counts as aimed at the reader when a word for "you" stands within so many words.
 NEAR = 5
 
@@ -82,24 +84,32 @@ class BoostedTrees:
         self.trees, self.start, self.knots, self.chances = trees, start, knots, chances
 
     @classmethod
-    def learn(cls, rows: np.ndarray, labels: np.ndarray, count: int = 40, depth: int = 3, rate: float = 0.3) -> BoostedTrees:
-        """Every fifth row is left out of the trees and calibrates them."""
-        held = np.arange(len(rows)) % 5 == 0
-        if held.sum() < 2:
+    def learn(cls, rows: np.ndarray, labels: np.ndarray, folds: int = 5) -> BoostedTrees:
+        """Trees are grown from all rows. Chances are learned from the odds that trees of the other folds give each row."""
+        if len(rows) < 2:
             return cls([], 0.0, np.zeros(1), np.full(1, 0.5))
-        x, y = rows[~held], labels[~held]
+        fold, odds = np.arange(len(rows)) % folds, np.zeros(len(rows))
+        for held in (fold == k for k in range(min(folds, len(rows)))):
+            odds[held] = cls.grow(rows[~held], labels[~held]).odds(rows[held])
+        model = cls.grow(rows, labels)
+        model.knots, model.chances = _monotone(odds, labels)
+        return model
+
+    @classmethod
+    def grow(cls, x: np.ndarray, y: np.ndarray, count: int = 40, depth: int = 3, rate: float = 0.3) -> BoostedTrees:
+        """Trees whose chances are not learned yet."""
         mean = np.clip(y.mean(), 0.001, 0.999)
         model = cls([], float(np.log(mean / (1 - mean))), np.zeros(1), np.zeros(1))
         cuts = [np.unique(np.quantile(column, np.linspace(0, 1, 33)[:-1])) for column in x.T]
         # Rare features are 0 nearly everywhere, so their other values get cuts of their own.
         cuts = [np.union1d(c, np.quantile(v[v > 0], np.linspace(0, 1, 9)) * 0.999) if (v > 0).any() else c for c, v in zip(cuts, x.T)]
+        cells = np.column_stack([np.searchsorted(places, column, side="left") for places, column in zip(cuts, x.T)])
         odds = np.full(len(x), model.start)
         for _ in range(count):
             chance = 1 / (1 + np.exp(-odds))
-            tree = _grown(x, y - chance, chance * (1 - chance), cuts, depth, rate)
+            tree = _grown(cells, y - chance, chance * (1 - chance), cuts, depth, rate)
             model.trees.append(tree)
             odds += _answers(tree, x)
-        model.knots, model.chances = _monotone(model.odds(rows[held]), labels[held])
         return model
 
     def odds(self, rows: np.ndarray) -> np.ndarray:
@@ -109,23 +119,26 @@ class BoostedTrees:
         return np.interp(self.odds(rows), self.knots, self.chances)
 
 
-def _grown(x, slope, bend, cuts, depth, rate):
-    """A tree as nested (feature, cut, lower part, upper part), with numbers as leaves."""
+def _grown(cells, slope, bend, cuts, depth, rate):
+    """A tree as nested (feature, cut, lower part, upper part), with numbers as leaves.
+
+    cells says for each row and feature how many cuts lie below the value.
+    """
     total, weight = slope.sum(), bend.sum() + 1.0
     best, split = total**2 / weight + 1e-6, None
-    for feature, places in enumerate(cuts if depth and len(x) >= 10 else []):
-        cell = np.searchsorted(places, x[:, feature], side="left")
-        low = np.cumsum(np.bincount(cell, weights=slope, minlength=len(places) + 1))[:-1]
-        low_weight = np.cumsum(np.bincount(cell, weights=bend, minlength=len(places) + 1))[:-1]
+    for feature, places in enumerate(cuts if depth and len(cells) >= 10 else []):
+        low = np.cumsum(np.bincount(cells[:, feature], weights=slope, minlength=len(places) + 1))[:-1]
+        low_weight = np.cumsum(np.bincount(cells[:, feature], weights=bend, minlength=len(places) + 1))[:-1]
         gain = low**2 / (low_weight + 1) + (total - low) ** 2 / (weight - low_weight)
         if len(gain) and gain.max() > best:
-            best, split = gain.max(), (feature, places[gain.argmax()])
+            best, split = gain.max(), (feature, int(gain.argmax()))
     if split is None:
         return rate * total / weight
-    upper = x[:, split[0]] > split[1]
+    feature, place = split
+    upper = cells[:, feature] > place
     if upper.all() or not upper.any():
         return rate * total / weight
-    return (*split, *(_grown(x[side], slope[side], bend[side], cuts, depth - 1, rate) for side in (~upper, upper)))
+    return (feature, cuts[feature][place], *(_grown(cells[side], slope[side], bend[side], cuts, depth - 1, rate) for side in (~upper, upper)))
 
 
 def _answers(tree, rows: np.ndarray) -> np.ndarray:
@@ -154,33 +167,42 @@ def _text_words(batches):
         words, _, bounds = word_hashes(*utf8(part.column("text")), _PLAIN)
         text = np.repeat(np.arange(part.num_rows), np.diff(bounds))
         pairs = np.unique(np.stack([text.astype(np.uint64), words]), axis=1)
-        labels = part.column("label").to_numpy()[pairs[0].astype(np.int64)]
-        yield pa.record_batch({"word": pa.array(pairs[1].view(np.int64)), "label": pa.array(labels, pa.int32())})
+        text = pa.array(pairs[0].astype(np.int64))
+        yield pa.record_batch({"word": pa.array(pairs[1].view(np.int64)), "label": part.column("label").take(text), "half": part.column("half").take(text)})
+
 
+def _toxic_words(texts: DataFrame) -> list[np.ndarray]:
+    """Words that are found in LEAST toxic texts or more and hardly in others, in any language.
 
-def _toxic_words(texts: DataFrame) -> np.ndarray:
-    """Words that are found in four toxic texts or more and hardly in others, in any language."""
-    counted = texts.mapInArrow(_text_words, "word long, label int").groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
-    telling = counted.where("toxic >= 4 and toxic >= 0.8 * texts").orderBy(F.desc("toxic"), "texts", "word").limit(LEARNED_WORDS)
-    return np.array([row["word"] for row in telling.collect()], np.int64).view(np.uint64)
+    Three lists: what the first half of the texts tells, what the second half tells, and what all tell.
+    """
+    halves = [F.col("half") == 0, F.col("half") == 1, F.lit(True)]
+    counts = [F.struct(F.count_if(h & (F.col("label") == 1)).alias("toxic"), F.count_if(h).alias("texts")) for h in halves]
+    counted = texts.mapInArrow(_text_words, "word long, label int, half int").groupBy("word").agg(F.array(*counts).alias("seen"))
+    telling = F.transform("seen", lambda s: (s["toxic"] >= LEAST) & (s["toxic"] >= 0.8 * s["texts"]))
+    told = counted.select("word", telling.alias("telling"), F.col("seen")[2]["toxic"].alias("toxic")).where(F.exists("telling", lambda t: t))
+    rows = told.orderBy(F.desc("toxic"), "word").limit(LEARNED_WORDS).collect()
+    return [np.array([row["word"] for row in rows if row["telling"][k]], np.int64).view(np.uint64) for k in range(3)]
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, BoostedTrees]:
     """Learn from at most sample documents of docs that labels has as toxic, 0 or 1.
 
-    One half gives toxic words that the fixed list lacks, the other half the trees, so that trees
-    see words as they are found in new texts. Returns both.
+    Returns toxic words that the fixed list lacks, and the trees. While trees are learned, each half
+    of the texts is read with the words that the other half tells, so that trees see words as they
+    are found in new texts.
     """
     texts = labelled_texts(docs, labels, "toxic", sample)
-    half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
-    words = _toxic_words(texts.where(half == 0).select("label", "text"))
+    texts = texts.select("label", "text", F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)).cast("int").alias("half"))
+    *by_half, words = _toxic_words(texts)
 
     def run(batches):
         for part in text_runs(batches):
-            features = toxicity_features(part.column("text"), words)
+            first = part.column("half").to_numpy()[:, None] == 0
+            features = np.where(first, *(toxicity_features(part.column("text"), by_half[k]) for k in (1, 0)))
             yield pa.record_batch({"label": part.column("label"), "features": pa.array(list(features), pa.list_(pa.float64()))})
 
-    rows = texts.where(half == 1).select("label", "text").mapInArrow(run, "label int, features array<double>").collect()
+    rows = texts.mapInArrow(run, "label int, features array<double>").collect()
     rows.sort(key=lambda r: (r["features"], r["label"]))
     order = np.random.default_rng(0).permutation(len(rows))
     features = np.array([rows[k]["features"] for k in order]).reshape(-1, len(FEATURES))
