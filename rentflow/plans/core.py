@@ -2,7 +2,8 @@
 
 Every job takes a Spark session and the folder that holds the stored topics
 (``car_requests.parquet`` and ``car_listings.parquet``) and returns a
-DataFrame; nothing runs until the caller acts on it.
+DataFrame. The feeds and quarantines are written to a new folder under the
+session's checkpoint folder first, and returned as they are stored there.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from rentflow import NOW_DEFAULT
 from rentflow.operators import changelog, reservations
 from rentflow.operators.transitions import REJECTED
 from rentflow.sources import sinks, topics
+from rentflow.streaming.replay import new_run_root
 
 
 def _topics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -55,14 +57,18 @@ def run_reservation_decisions(
     quarantined.write.mode("overwrite").partitionBy("topic").parquet(quarantine_path)
 
 
+def _written_outputs(spark: SparkSession, data_dir: str, now: str) -> str:
+    path = new_run_root(spark, "outputs")
+    sinks.write_outputs(reservation_decisions(spark, data_dir, now), path)
+    return path
+
+
 def rented_cars_feed(spark: SparkSession, data_dir: str, now: str = NOW_DEFAULT) -> DataFrame:
-    out = reservation_decisions(spark, data_dir, now)
-    return out.where(F.col("channel") == F.lit(reservations.RENTED)).select("key", "seq", "value")
+    return sinks.read_rented_cars(spark, _written_outputs(spark, data_dir, now))
 
 
 def user_exceptions_feed(spark: SparkSession, data_dir: str, now: str = NOW_DEFAULT) -> DataFrame:
-    out = reservation_decisions(spark, data_dir, now)
-    return out.where(F.col("channel") == F.lit(reservations.EXCEPTION)).select("key", "seq", "value")
+    return sinks.read_user_exceptions(spark, _written_outputs(spark, data_dir, now))
 
 
 def request_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,11 +84,11 @@ def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topics.request_quarantine(topics.read_requests(spark, data_dir))
+    return sinks.write_quarantine(topics.request_quarantine(topics.read_requests(spark, data_dir)), new_run_root(spark, "quarantine"))
 
 
 def catalog_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topics.catalog_quarantine(topics.read_listings(spark, data_dir))
+    return sinks.write_quarantine(topics.catalog_quarantine(topics.read_listings(spark, data_dir)), new_run_root(spark, "quarantine"))
 
 
 def catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 The streaming job reads one arrival stream of raw records (topic, seq,
 key, value, ts). From a broker, both input topics are subscribed by one
 reader so that records keep a single arrival order. ``seq`` comes from a
-record header set by the producer when there is one, otherwise from the
-record timestamp, catalogue before requests, then the offset.
+record header set by the producer. A record without it stops the job:
+any number made up from times or offsets could fall behind the car's last
+one, and the record would be dropped as a copy.
 
 Outputs go to two keyed topics, one per channel, each record carrying its
 ``seq`` as a header so that a consumer can drop a repeated delivery on
@@ -38,12 +39,11 @@ def read_topics(
     )
     header = F.filter(F.col("headers"), lambda h: h["key"] == F.lit(SEQ_HEADER))
     from_header = F.element_at(header, 1)["value"].cast("string").cast("long")
-    topic_rank = F.when(F.col("topic") == F.lit(listings_topic), F.lit(0)).otherwise(F.lit(1))
-    # Without a producer seq: microseconds of the timestamp, then topic, then a part of the offset.
-    derived = F.unix_micros("timestamp") * F.lit(1000) + topic_rank * F.lit(500) + F.pmod(F.col("offset"), F.lit(500))
+    place = F.concat_ws(" ", "topic", "partition", "offset")
+    missing = F.raise_error(F.concat(F.lit("record without a seq header: "), place)).cast("long")
     return raw.select(
         F.when(F.col("topic") == F.lit(listings_topic), F.lit(flow.LISTINGS)).otherwise(F.lit(flow.REQUESTS)).alias("topic"),
-        F.coalesce(from_header, derived).alias("seq"),
+        F.coalesce(from_header, missing).alias("seq"),
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
         F.col("timestamp").alias("ts"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rentflow.operators.reservations import EXCEPTION, RENTED
 
 OUTPUT_COLUMNS = ["key", "seq", "channel", "value"]
+OUTPUT_SCHEMA = "key string, seq long, value string, channel string"
 
 
 def write_outputs(records: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
@@ -24,7 +25,7 @@ def write_outputs(records: DataFrame, path: str, fmt: str = "parquet", mode: str
 
 def read_channel(spark: SparkSession, path: str, channel: str, fmt: str = "parquet") -> DataFrame:
     """Read one output back; the channel filter prunes partitions."""
-    return spark.read.format(fmt).load(path).where(F.col("channel") == F.lit(channel)).select("key", "seq", "value")
+    return spark.read.schema(OUTPUT_SCHEMA).format(fmt).load(path).where(F.col("channel") == F.lit(channel)).select("key", "seq", "value")
 
 
 def read_rented_cars(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -33,3 +34,9 @@ def read_rented_cars(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
 
 def read_user_exceptions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return read_channel(spark, path, EXCEPTION, fmt)
+
+
+def write_quarantine(records: DataFrame, path: str) -> DataFrame:
+    """Write records that were set aside, and return them as they are stored."""
+    records.write.parquet(path)
+    return records.sparkSession.read.schema(records.schema).parquet(path)

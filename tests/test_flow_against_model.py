@@ -80,3 +80,17 @@ def test_output_records(case):
         want.add((d["key"], d["seq"], channel, parsed_json(json.dumps(value))))
     assert actual == want
     assert len(out) == len(expected["decisions"])
+
+
+def test_accepted_and_rejected_changes(case):
+    expected, req, lst = case
+    d = reservations.decide(req, lst, now=NOW_DEFAULT)
+    accepted = [r for r in expected["decisions"] if r["message"] is None]
+    rejected = [r for r in expected["decisions"] if r["message"] is not None]
+    assert accepted and rejected
+    state = ["key", "seq", "outcome", "state_car_model", "renter_name", "is_reserved", "state_date_time"]
+    named = {"car_model": "state_car_model", "date_time": "state_date_time"}
+    assert_same(rows_of(reservations.accepted_changes(d).withColumnsRenamed(named), state), dict_rows(accepted, state))
+    carried = ["key", "seq", "outcome", "message", "state_date_time"]
+    assert_same(rows_of(reservations.rejected_changes(d).withColumnsRenamed(named), carried), dict_rows(rejected, carried))
+    assert_same(rows_of(reservations.rejection_messages(d), carried[:4]), dict_rows(rejected, carried[:4]))
