@@ -26,8 +26,10 @@ COUNTERS, PIECES = 1 << 22, 64
 SMALL_GROUP = 64
 #: Members and grams of the sets that meet in one prefix tree. Larger families are dealt out in blocks.
 TREE_SETS, TREE_GRAMS = 1000, 2_000_000
-#: Rows up to which a table is sent to all executors.
+#: Rows of a few numbers each up to which a table is sent to all executors.
 SENT_ROWS = 1_000_000
+#: Bytes of sets that are handed on at once.
+PACKED_BYTES = 8 << 20
 
 _CODES = byte_codes(WHITE_SPACE)
 _SHIFT = np.uint64(64 - COUNTERS.bit_length() + 1)
@@ -240,19 +242,35 @@ def _trees(percent: int):
     return run
 
 
+def _tree_names(family: int, block: int, blocks: int) -> Iterator[str]:
+    """The trees in which a set meets all others of its family, one for each block."""
+    if blocks == 1:
+        yield str(family)
+    else:
+        for other in range(blocks):
+            yield f"{family}-{min(block, other)}-{max(block, other)}"
+
+
 def _packed_sets(size: int):
+    """Each set once for every tree that it belongs to."""
     schema = pa.schema({"tree": pa.string(), "node": pa.int64(), "packed": pa.binary()})
 
     def run(batches):
+        rows, held = [], 0
         for part in text_runs(batches):
-            rows = [
-                (tree, node, grams.tobytes())
-                for grams, node, trees in zip(gram_sets(part.column("text"), size), part.column("node").to_pylist(), part.column("trees").to_pylist())
-                if _digest(grams) == node
-                for tree in trees
-            ]
-            if rows:
-                yield _batch(schema, *zip(*rows))
+            places = zip(*(part.column(name).to_pylist() for name in ("node", "family", "block", "blocks")))
+            for grams, (node, *place) in zip(gram_sets(part.column("text"), size), places):
+                if _digest(grams) != node:
+                    continue
+                packed = grams.tobytes()
+                for tree in _tree_names(*place):
+                    rows.append((tree, node, packed))
+                    held += len(tree) + 8 + len(packed)
+                    if held >= PACKED_BYTES:
+                        yield _batch(schema, *zip(*rows))
+                        rows, held = [], 0
+        if rows:
+            yield _batch(schema, *zip(*rows))
 
     return run
 
@@ -298,14 +316,10 @@ def near_duplicate_groups(docs: DataFrame, *, words: int = 5, percent: int = 80)
     )
     size = blocks.agg(F.sum(F.when(F.col("blocks") == 1, F.col("total"))).alias("total")).first()["total"] or 0
     shared_trees = size // (TREE_GRAMS // 4) + 1
+    # Small families share trees, which are numbered; the trees of a large one are named where its texts are read.
+    family = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(shared_trees))).otherwise(F.col("family"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    trees = F.when(F.col("blocks") == 1, F.array(F.pmod(F.xxhash64("family"), F.lit(shared_trees)).cast("string"))).otherwise(
-        F.transform(
-            F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-            lambda other: F.concat_ws("-", F.col("family"), F.least(block, other), F.greatest(block, other)),
-        )
-    )
-    wanted = members.join(blocks.drop("total"), "family").select("doc_id", "node", trees.alias("trees"))
+    wanted = members.join(blocks.drop("total"), "family").select("doc_id", "node", family.alias("family"), block.alias("block"), "blocks")
     texts = docs.join(_sent(wanted, members.count()), "doc_id")
     links = (
         texts.mapInArrow(_packed_sets(words), "tree string, node long, packed binary")
