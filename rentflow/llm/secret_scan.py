@@ -17,21 +17,31 @@ from rentflow.llm.text_batches import text_runs
 
 @dataclass(frozen=True)
 class Rule:
-    """A secret is value behind head. Matches shorter than asked for are passed over as a whole."""
+    """A secret is value behind head, and tail if it follows. Matches shorter than asked for are passed over as a whole."""
 
     kind: str
     head: str
     value: str
     least_value: int = 1
     least_length: int = 1
+    tail: str = ""
 
 
+#: Between the lines of a key: white space, also as escapes, and the signs around quoted or commented lines.
+_BREAK = r"""([\x20\t\r\n"'>,|#*]|\\[nrt])"""
+_KEY_NAME = "([A-Z0-9]+ )*PRIVATE KEY( BLOCK)?-----"
+#: All up to the END line. Without one, header lines, long base64 lines, a last short one and a checksum.
+_KEY_BODY = (
+    rf"(-{{0,4}}[\x00-\x2c\x2e-\xff])*-----END {_KEY_NAME}"
+    rf"|({_BREAK}*[A-Za-z\x2d]+: [\x20-\x5b\x5d-\xff]*)*({_BREAK}+[A-Za-z0-9+/=]{{16,}})+({_BREAK}+[A-Za-z0-9+/=]+)?({_BREAK}+=[A-Za-z0-9+/]{{4}})?"
+)
+
 #: The first three kinds are the plain ones; the others have formats of their own.
 RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", r"[A-Za-z0-9+/_.=\x2d]+", least_value=12),
     Rule("access", "AKIA", "[A-Z0-9]+", least_length=18),
     Rule("hex", "", "[0-9a-f]{16,}"),
-    Rule("private_key", "-----BEGIN ", "([A-Z0-9]+ )*PRIVATE KEY-----"),
+    Rule("private_key", "-----BEGIN ", _KEY_NAME, tail=_KEY_BODY),
     Rule("web_token", "eyJ", r"[A-Za-z0-9_\x2d]+\.eyJ[A-Za-z0-9_\x2d]+\.[A-Za-z0-9_\x2d]+"),
     Rule("repository", "gh[pousr]_", "[A-Za-z0-9]+", least_value=36),
     Rule("chat", "xox[abprs]-", r"[A-Za-z0-9\x2d]+", least_value=10),
@@ -46,7 +56,7 @@ class Scanner:
         self.rules = tuple(rules)
         self.begins = compiled([r.head + r.value for r in self.rules], search=True, backwards=True)
         self.heads = [compiled([r.head]) if r.head else None for r in self.rules]
-        self.wholes = [compiled([r.head + r.value]) for r in self.rules]
+        self.wholes = [compiled([f"{r.head}{r.value}({r.tail})?" if r.tail else r.head + r.value]) for r in self.rules]
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         """(kind, start, end) in code points, by start, then in the order of the rules.
