@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator
@@ -13,11 +15,15 @@ from pyspark.sql import functions as F
 
 from rentflow.llm.text_batches import text_runs
 
-#: Edits allowed per character of a test item, and the length from which an item tells a leak from chance.
+#: Edits allowed per character of a test item, and the length from which edits are allowed. Shorter
+#: items must be there exactly and as whole words.
 ERROR_RATE, LEAST_LENGTH = 0.06, 24
 #: Bytes of test items that a task holds at once; more items are searched in several passes.
 BLOCK_BYTES = 8 << 20
 
+#: Thai to Khmer, kana and Han: scripts that don't part words, so that any place may be a word's end.
+_UNPARTED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
 
 def lowered(text: str) -> str:
     """Lower case with every character at its place."""
@@ -25,6 +31,17 @@ def lowered(text: str) -> str:
     return low if len(low) == len(text) else "".join(c if len(c.lower()) != 1 else c.lower() for c in text)
 
 
+def _in_word(char: str) -> bool:
+    return unicodedata.category(char)[0] in "LMN" and not _UNPARTED.match(char)
+
+
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on across either end. Signs without any letter or digit need white space around them."""
+    signs = not any(unicodedata.category(char)[0] in "LMN" for char in text[start:end])
+    sides = [(text[start], text[start - 1 : start]), (text[end - 1], text[end : end + 1])]
+    return all(not outer or outer.isspace() or not (signs or (_in_word(inner) and _in_word(outer))) for inner, outer in sides)
+
+
 def closest(item: str, text: str) -> tuple[int, int]:
     """Least edit distance from item to any stretch of text, and the first end of such a stretch.
 
@@ -56,14 +73,15 @@ class ItemFinder:
     """Searches texts for all items of one block.
 
     An item with room for e edits is cut into e + 1 pieces. However the edits fall, one piece stays
-    whole, so exact hits of pieces lead to every place worth measuring.
+    whole, so exact hits of pieces lead to every place worth measuring. Short items have no room
+    for edits.
     """
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float):
         ids = defaultdict(list)
         for item_id, text in items:
             ids[lowered(text)].append(item_id)
-        self.items = [(text, int(error_rate * len(text)), sorted(found)) for text, found in ids.items()]
+        self.items = [(text, int(error_rate * len(text)) if len(text) >= LEAST_LENGTH else 0, sorted(found)) for text, found in ids.items()]
         pieces = defaultdict(list)
         for number, (text, edits, _) in enumerate(self.items):
             cuts = [len(text) * k // (edits + 1) for k in range(edits + 2)]
@@ -81,6 +99,8 @@ class ItemFinder:
             for number, offset in places:
                 item, edits, _ = self.items[number]
                 start = last + 1 - length - offset
+                if len(item) < LEAST_LENGTH and not stands_alone(text, start, last + 1):
+                    continue
                 # Places one budget apart are covered by the same stretch of text.
                 cell = start // (edits + 1)
                 if (number, cell) in tried or found.get(number, (1,))[0] == 0:
@@ -114,7 +134,7 @@ class _Block:
 def _blocks(items: DataFrame, error_rate: float) -> Iterator[_Block]:
     """The items in blocks of about BLOCK_BYTES, one after the other."""
     items = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-    items = items.where(F.length("text") >= LEAST_LENGTH).distinct()
+    items = items.where(F.col("text").rlike(r"\S")).distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1 if total else 0
     for number in range(blocks):
@@ -127,8 +147,9 @@ def find_items(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE
 
     docs has doc_id and text, items has item_id and text; other columns are ignored. A row says that
     the item, letter case aside, is within error_rate edits per character of that place; of several
-    places the closest is given. Null and empty texts contain nothing. Items under LEAST_LENGTH
-    characters could be there by chance and are not searched for. Equal items each give their rows.
+    places the closest is given. Items under LEAST_LENGTH characters could be there by chance,
+    so they must be there without edits and not within longer words. Null, empty and blank texts and
+    items contain nothing and are nowhere. Equal items each give their rows.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id long, item_id long, edits int, start long, end long"
