@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from functools import cache
 
 import numpy as np
@@ -20,8 +21,8 @@ UNKNOWN = "und"
 @cache
 def _letters() -> np.ndarray:
     """Code points as lower-case letters; all that is no letter becomes a space."""
-    table = np.full(1 << 16, 32, np.uint32)
-    for point in range(1 << 16):
+    table = np.full(sys.maxunicode + 1, 32, np.uint32)
+    for point in range(len(table)):
         char = chr(point)
         if char.isalpha():
             low = char.lower()
@@ -31,8 +32,7 @@ def _letters() -> np.ndarray:
 
 def gram_cells(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The cells of a text's n-grams and how often each is hit; nothing for a text without letters."""
-    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    points = np.where(points < 1 << 16, _letters()[np.minimum(points, (1 << 16) - 1)], points)
+    points = _letters()[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
     if not (points != 32).any():
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     points = np.concatenate([[32], points, [32]]).astype(np.uint64)
