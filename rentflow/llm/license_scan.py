@@ -18,6 +18,8 @@ from rentflow.llm.text_batches import text_runs
 
 #: Share of a wording's words that must be found in order, and the room for extra words between them.
 COVERAGE, ROOM = 0.85, 1.25
+#: Extra words that may part the first or last word of a notice from the rest.
+STRAY = 3
 
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 
@@ -65,6 +67,20 @@ def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chosen[::-1]
 
 
+def _compact(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The pairs without single words far before or behind the others, which match by chance."""
+
+    def far(one, other):
+        return other[0] - one[0] > other[1] - one[1] + STRAY
+
+    first, last = 0, len(pairs)
+    while last - first > 1 and far(pairs[first], pairs[first + 1]):
+        first += 1
+    while last - first > 1 and far(pairs[last - 2], pairs[last - 1]):
+        last -= 1
+    return pairs[first:last]
+
+
 class LicenseFinder:
     def __init__(self, notices: dict[str, list[str]]):
         self.templates = [(name, _WORD.findall(text.lower())) for name, texts in notices.items() for text in texts]
@@ -94,18 +110,21 @@ class LicenseFinder:
             hits = np.concatenate([[0], np.cumsum([word in known for word in words])])
             stops = np.minimum(np.arange(len(words)) + width, len(words))
             dense = np.flatnonzero(hits[stops] - hits[:-1] >= least)
-            done = 0
-            for at in dense.tolist():
-                # The first window of a stretch may hold only most of the notice; one that begins with the wording's start is best.
-                if at < done or (words[at] != template[0] and at + 1 < len(words) and hits[stops[at + 1]] - hits[at + 1] >= least):
-                    continue
-                pairs = aligned(words[at : stops[at]], template)
-                if len(pairs) >= least:
-                    first, last = at + pairs[0][0], at + pairs[-1][0]
-                    done = last + 1
+            # Each stretch holds every notice that begins within its first step as a whole; the best of neighbours counts.
+            step, done, best = width // 8 + 1, 0, []
+            for at in [*dense.tolist(), len(words) + width]:
+                if best and at > best[0][0]:
+                    first, last = best[0][0], best[-1][0]
+                    done, share, best = max(done, last + 1), len(best) / len(template), []
                     if not taken[first : last + 1].any():
                         taken[first : last + 1] = True
-                        found.append((name, len(pairs) / len(template), places[first][1], places[last][2]))
+                        found.append((name, share, places[first][1], places[last][2]))
+                if at < done or at >= len(words):
+                    continue
+                pairs = _compact([(at + i, j) for i, j in aligned(words[at : at + width + step], template)])
+                done = at + step
+                if len(pairs) >= least and len(pairs) > len(best):
+                    best = pairs
         return sorted(found, key=lambda f: f[2])
 
 
