@@ -13,7 +13,7 @@ from ahocorasick import Automaton
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm.license_texts import NOTICES
+from rentflow.llm.license_texts import NAMES, NOTICES
 from rentflow.llm.text_batches import text_runs
 
 #: Share of a wording's words that must be found in order, and the room for extra words between them.
@@ -22,6 +22,33 @@ COVERAGE, ROOM = 0.85, 1.25
 STRAY = 3
 
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
+_SENTENCE_END = re.compile(r"[^\w\s]*[.;!?][^\w\s]*\s")
+_TEMPLATE_WORD = re.compile(r"(\{?)([^\W_]+(?:\.\d+)*)")
+
+_LEAD = (
+    "(?:(?:this (?:[a-z]+ ){1,2}(?:is |are ))?(?:dual )?(?:licensed|released|distributed|available|published|provided|shared|covered) "
+    "(?:[a-z]+ ){0,2}?under (?:either (?:of )?)?(?:the )?(?:terms (?:and conditions )?of )?(?:version (?P<before>[0-9.]*[0-9]) of )?(?:the |an? )?|spdx license identifier )"
+)
+_VERSION = "(?:(?: license)?(?: version| ver| v)? ?v?(?P<after>[0-9](?:[.][0-9])?)(?![.]?[0-9a-z]))?"
+_PARTS = {"by": "BY", "attribution": "BY", "nc": "NC", "noncommercial": "NC", "nd": "ND", "noderivs": "ND", "noderivatives": "ND", "sa": "SA", "sharealike": "SA"}
+
+
+def _short_notices() -> tuple[re.Pattern, re.Pattern]:
+    """The first license of a short notice, and a further one right behind it."""
+    names = "|".join(f"(?P<n{k}>{name})(?![a-z0-9])" if not versions else f"(?P<n{k}>{name})(?![a-uw-z])" for k, (name, versions) in enumerate(NAMES.values()))
+    further = " (?:or|and) (?:(?:under|the|version (?P<before>[0-9.]*[0-9]) of) )*"
+    return tuple(re.compile(f"{lead}(?:{names}){_VERSION}") for lead in (f"(?<![a-z0-9]){_LEAD}", further))
+
+
+def _license_name(match: re.Match) -> str:
+    """The license that a short notice names, with its version if it gives one."""
+    number, words = next((int(group[1:]), text) for group, text in match.groupdict().items() if group[0] == "n" and text)
+    name, (_, versions) = list(NAMES.items())[number]
+    if name == "CC":
+        words = re.sub("(non|no|share) ", r"\1", words)
+        name = "-".join(["CC", *dict.fromkeys(_PARTS[word] for word in words.split() if word in _PARTS)])
+    version = match["before"] or match["after"]
+    return f"{name}-{version if '.' in version else version + '.0'}" if versions and version else name
 
 
 def aligned(text: list[str], template: list[str]) -> list[tuple[int, int]]:
@@ -83,11 +110,15 @@ def _compact(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 class LicenseFinder:
     def __init__(self, notices: dict[str, list[str]]):
-        self.templates = [(name, _WORD.findall(text.lower())) for name, texts in notices.items() for text in texts]
+        self.templates, (self.short, self.further) = [], _short_notices()
+        for name, texts in notices.items():
+            for text in texts:
+                marks, words = zip(*_TEMPLATE_WORD.findall(text.lower()))
+                self.templates.append((name, list(words), {at for at, mark in enumerate(marks) if mark}))
         self.templates.sort(key=lambda t: -len(t[1]))
         # A text without any of these words misses too many words of every wording.
         telling = set()
-        for _, words in self.templates:
+        for _, words, _ in self.templates:
             missing = 0
             for word, uses in sorted(Counter(words).items(), key=lambda w: (w[0] not in telling, -len(w[0]))):
                 if missing > (1 - COVERAGE) * len(words):
@@ -95,7 +126,7 @@ class LicenseFinder:
                 telling.add(word)
                 missing += uses
         self.telling = Automaton()
-        for word in telling:
+        for word in telling | {"under", "spdx"}:
             self.telling.add_word(word, word)
         self.telling.make_automaton()
 
@@ -105,8 +136,11 @@ class LicenseFinder:
             return []
         places = [(match[0].lower(), match.start(), match.end()) for match in _WORD.finditer(text)]
         words, found, taken = [p[0] for p in places], [], np.zeros(len(places) + 1, bool)
-        for name, template in self.templates:
+        vocabulary = set(words)
+        for name, template, needed in self.templates:
             known, width, least = set(template), int(ROOM * len(template)) + 1, COVERAGE * len(template)
+            if sum(word in vocabulary for word in template) < least:
+                continue
             hits = np.concatenate([[0], np.cumsum([word in known for word in words])])
             stops = np.minimum(np.arange(len(words)) + width, len(words))
             dense = np.flatnonzero(hits[stops] - hits[:-1] >= least)
@@ -123,10 +157,27 @@ class LicenseFinder:
                     continue
                 pairs = _compact([(at + i, j) for i, j in aligned(words[at : at + width + step], template)])
                 done = at + step
-                if len(pairs) >= least and len(pairs) > len(best):
+                if len(pairs) >= least and len(pairs) > len(best) and needed <= {j for _, j in pairs}:
                     best = pairs
+        found += self._named(text, places, taken)
         return sorted(found, key=lambda f: f[2])
 
+    def _named(self, text: str, places: list[tuple[str, int, int]], taken: np.ndarray) -> list[tuple[str, float, int, int]]:
+        """Short notices, which name licenses after words such as "licensed under"."""
+        starts = np.cumsum([0, *(len(word) + 1 for word, _, _ in places)])
+        # A line break stands for the end of a sentence, which no notice goes beyond.
+        ends = [_SENTENCE_END.match(text, end) and word not in ("v", "ver") for word, _, end in places]
+        line = "".join(word + ("\n" if end else " ") for (word, _, _), end in zip(places, ends)).replace("licence", "license")
+        found = []
+        for match in self.short.finditer(line):
+            while match:
+                begin = match.start() + (line[match.start()] == " ")
+                first, last = (int(np.searchsorted(starts, at, side="right")) - 1 for at in (begin, match.end() - 1))
+                if not taken[first : last + 1].any():
+                    found.append((_license_name(match), 1.0, places[first][1], places[last][2]))
+                match = self.further.match(line, match.end())
+        return found
+
 
 @cache
 def _finder() -> LicenseFinder:

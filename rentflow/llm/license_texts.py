@@ -1,13 +1,54 @@
-"""Wordings by which texts state their license: short notices and whole permissive licenses."""
+"""Wordings by which texts state their license: file headers, whole permissive licenses, and names for short notices."""
 
+_BSD_START = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution. "
+)
+_BSD_ADVERTISING = (
+    "All {advertising} materials mentioning features or use of this software must display the following acknowledgement: This "
+    "product includes software developed by the organization. "
+)
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to {endorse} or promote products "
+    "derived from this software without specific prior written permission. "
+)
+_BSD_END = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, "
+    "EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF "
+    "USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT "
+    "LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED "
+    "OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
+
+def _gnu(name: str, version: str, thing: str = "program") -> str:
+    """The notice that the GNU licenses ask for at the head of a file."""
+    return (
+        f"This {thing} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public License "
+        f"as published by the Free Software Foundation, either version {{{version}}} of the License, or (at your option) any later "
+        f"version. This {thing} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+        f"implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} Public License for more details."
+    )
+
+
+_MIT_CONDITION = (
+    ", subject to the following conditions: The above copyright notice and this permission notice shall be {included} in all copies "
+    "or substantial portions of the Software"
+)
+_ISC_CONDITION = ", provided that the above copyright notice and this permission notice {appear} in all copies"
+
+#: Words in braces tell a license from its relatives and may not be missing.
 NOTICES = {
     "MIT": [
-        "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the "
         "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
         "persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and "
-        "this permission notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "
+        "this permission notice shall be {included} in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "
         "\"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF "
         "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT "
         "HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, "
@@ -15,28 +56,64 @@ NOTICES = {
     ],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
-        "provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED \"AS "
+        "provided that the above copyright notice and this permission notice {appear} in all copies. THE SOFTWARE IS PROVIDED \"AS "
         "IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF "
         "MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL "
         "DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, "
         "NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.",
     ],
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the "
+        "Licensed under the {Apache} License, Version {2.0} (the \"License\"); you may not use this file except in compliance with the "
         "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable "
         "law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT "
         "WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
         "permissions and limitations under the License.",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
-        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version. This "
-        "program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
-        "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.",
+    "GPL-2.0": [_gnu("General", "2")],
+    "GPL-3.0": [_gnu("General", "3")],
+    "LGPL-2.0": [_gnu("{Library} General", "2", "library")],
+    "LGPL-2.1": [_gnu("{Lesser} General", "2.1", "library")],
+    "LGPL-3.0": [_gnu("{Lesser} General", "3")],
+    "AGPL-3.0": [_gnu("{Affero} General", "3")],
+    "BSD-2-Clause": [_BSD_START + _BSD_END],
+    "BSD-3-Clause": [_BSD_START + _BSD_NAMES + _BSD_END],
+    "BSD-4-Clause": [_BSD_START + _BSD_ADVERTISING + _BSD_NAMES + _BSD_END],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2.0}. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ],
+    "Unlicense": [
+        "This is free and unencumbered software released into the {public} {domain}. Anyone is free to copy, modify, publish, use, "
+        "compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, "
+        "commercial or non-commercial, and by any means.",
     ],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
+}
+# Relatives that leave out the condition to keep the notice.
+NOTICES["MIT-0"] = [NOTICES["MIT"][0].replace(_MIT_CONDITION, "")]
+NOTICES["0BSD"] = [NOTICES["ISC"][0].replace(_ISC_CONDITION, "")]
+
+#: Names in short notices, as patterns with a space for whatever parts words, and whether versions tell them apart.
+NAMES = {
+    "AGPL": ("(?:gnu )?(?:affero general public license|agpl)", True),
+    "LGPL": ("(?:gnu )?(?:(?:lesser|library) general public license|lgpl)", True),
+    "GPL": ("(?:gnu )?(?:general public license|gpl)", True),
+    "Apache": ("apache(?: software)?(?: license)?", True),
+    "MPL": ("(?:mozilla public license|mpl)", True),
+    "EPL": ("(?:eclipse public license|epl)", True),
+    "EUPL": ("(?:european union public license|eupl)", True),
+    "Artistic": ("artistic license", True),
+    "BSL-1.0": ("(?:boost software license|bsl 1.0)", False),
+    "BSD-2-Clause": ("(?:(?:bsd 2|2 clause bsd|two clause bsd)(?: clause)?|(?:simplified|freebsd) bsd)(?: license)?", False),
+    "BSD-3-Clause": ("(?:(?:bsd 3|3 clause bsd|three clause bsd)(?: clause)?|(?:new|modified|revised) bsd)(?: license)?", False),
+    "BSD-4-Clause": ("(?:(?:bsd 4|4 clause bsd|four clause bsd)(?: clause)?|original bsd)(?: license)?", False),
+    "0BSD": ("(?:0bsd|zero clause bsd)(?: license)?", False),
+    "BSD": ("bsd(?: style)?(?: license)?", False),
+    "MIT-0": ("(?:mit 0|mit no attribution)(?: license)?", False),
+    "MIT": ("(?:mit|expat)(?: license)?", False),
+    "ISC": ("isc(?: license)?", False),
+    "Zlib": ("zlib(?: license)?", False),
+    "Unlicense": ("unlicense", False),
+    "WTFPL": ("wtfpl", False),
+    "CC0-1.0": ("(?:cc0|creative commons zero)(?: 1.0)?(?: universal)?", False),
+    "CC": ("(?:cc|creative commons)(?: (?:by|nc|nd|sa|attribution|non ?commercial|no ?deriv(?:ative)?s|share ?alike))+", True),
 }
