@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rentflow.llm.components import components
 from rentflow.llm.storage import stored
@@ -279,18 +280,8 @@ def _sent(frame: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(frame) if rows <= SENT_ROWS else frame
 
 
-def near_duplicate_groups(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
-    """Group texts whose sets of word n-grams overlap by percent of their union or more.
-
-    docs has doc_id and text; other columns are ignored. Words are split at ASCII white space and
-    A-Z count as a-z. Returns one row per row of docs: doc_id, n_shingles (size of its set) and
-    component_id, the smallest doc_id reachable over links, itself included. Null, empty and blank
-    texts have no n-grams and stand alone, and so does a row without doc_id. Texts with fewer
-    words than an n-gram are one gram as a whole. Repeated rows count as copies.
-
-    The result is exact but for collisions of 64-bit hashes. How common a gram is only settles the
-    order of the grams, never which pairs are found.
-    """
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Per row of docs: doc_id, grams and digest of its set, label of its group and least doc_id there; no group for a blank text."""
     spark: SparkSession = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = stored(docs.mapInArrow(_described(words), "doc_id long, grams long, digest long, piece int, counts binary"))
@@ -329,10 +320,25 @@ def near_duplicate_groups(docs: DataFrame, *, words: int = 5, percent: int = 80)
     groups = components(links)
 
     labelled = described.join(groups, described["digest"] == groups["node"], "left").select(
-        "doc_id", "grams", F.when(F.col("grams") > 0, F.coalesce("component", "digest")).alias("label")
+        "doc_id", "grams", "digest", F.when(F.col("grams") > 0, F.coalesce("component", "digest")).alias("label")
     )
     least = labelled.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("least"))
-    return labelled.join(least, "label", "left").select(
+    return labelled.join(least, "label", "left").select("doc_id", "grams", "digest", "label", "least")
+
+
+def near_duplicate_groups(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
+    """Group texts whose sets of word n-grams overlap by percent of their union or more.
+
+    docs has doc_id and text; other columns are ignored. Words are split at ASCII white space and
+    A-Z count as a-z. Returns one row per row of docs: doc_id, n_shingles (size of its set) and
+    component_id, the smallest doc_id reachable over links, itself included. Null, empty and blank
+    texts have no n-grams and stand alone, and so does a row without doc_id. Texts with fewer
+    words than an n-gram are one gram as a whole. Repeated rows count as copies.
+
+    The result is exact but for collisions of 64-bit hashes. How common a gram is only settles the
+    order of the grams, never which pairs are found.
+    """
+    return _grouped(docs, words, percent).select(
         "doc_id",
         F.col("grams").alias("n_shingles"),
         F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id")).alias("component_id"),
@@ -344,11 +350,34 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"), words=3, percent=90)
 
 
+def _with_digests(size: int):
+    """The rows with the digest of their text's set, null for a blank text."""
+
+    def run(batches):
+        for part in text_runs(batches):
+            digests = [_digest(grams) if len(grams) else None for grams in gram_sets(part.column("text"), size)]
+            yield part.append_column("set_digest", pa.array(digests, pa.int64()))
+
+    return run
+
+
 def without_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents, with all their columns, less those with a near duplicate of smaller doc_id.
 
-    Of each group of near_duplicate_groups the document with the smallest doc_id stays.
+    Of each group of near_duplicate_groups the document with the smallest doc_id stays. If several
+    rows of a group share that doc_id, one of them stays; rows of other groups are not touched by it.
     """
-    groups = near_duplicate_groups(docs, words=words, percent=percent)
-    copies = stored(groups.where("component_id <> doc_id").select("doc_id").distinct())
-    return docs.join(_sent(copies, copies.count()), "doc_id", "left_anti").select(docs.columns)
+    groups = _grouped(docs, words, percent).where("doc_id is not null")
+    groups = stored(groups.groupBy("doc_id", "digest", "label", "least").agg(F.count("*").alias("rows")))
+    ids = groups.groupBy("doc_id").agg(F.sum("rows").alias("rows"), F.max(F.col("least") < F.col("doc_id")).alias("copy"))
+    apart = stored(ids.where("copy or rows > 1").select("doc_id", "rows"))
+    left = docs.join(_sent(apart.select("doc_id"), apart.count()), "doc_id", "left_anti").select(docs.columns)
+    repeated = apart.where("rows > 1").select("doc_id")
+    if repeated.isEmpty():
+        return left
+    # A repeated doc_id does not tell its rows apart, so these are chosen by their sets as well.
+    again = docs.join(repeated, "doc_id", "left_semi").select(docs.columns)
+    again = again.mapInArrow(_with_digests(words), StructType([*docs.schema.fields, StructField("set_digest", LongType())]))
+    firsts = groups.join(repeated, "doc_id", "left_semi").where("least = doc_id").groupBy("label", "doc_id").agg(F.min("digest").alias("set_digest"))
+    chosen = again.join(firsts, ["doc_id", "set_digest"], "left_semi").dropDuplicates(["doc_id", "set_digest"])
+    return left.unionByName(chosen.select(docs.columns)).unionByName(again.where("set_digest is null").select(docs.columns))
