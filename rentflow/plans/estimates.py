@@ -26,7 +26,7 @@ def approx_distinct_users_per_car(spark: SparkSession, data_dir: str) -> DataFra
     users is spread over tasks. The counts are exact, which small sets call for.
     """
     valid = topics.valid_requests(topics.read_requests(spark, data_dir))
-    return valid.groupBy("key", "user_name").agg().groupBy("key").agg(F.count("user_name").alias("distinct_users"))
+    return valid.select("key", "user_name").distinct().groupBy("key").agg(F.count("user_name").alias("distinct_users"))
 
 
 def approx_hold_duration_quantiles(
