@@ -91,7 +91,12 @@ def build_flow(
       command for this record.
     """
     segments = scan.plan_segments(requests_raw.select("seq"), listings_raw.select("seq"), rows_per_segment=rows_per_segment)
-    ev = scan.with_segment(events(requests_raw, listings_raw), segments)
+    return flow_of(events(requests_raw, listings_raw), segments)
+
+
+def flow_of(valid: DataFrame, segments: scan.Segments) -> Flow:
+    """The flow over valid records of both topics as :func:`events` gives them."""
+    ev = scan.with_segment(valid, segments)
     # Copies share (key, seq), so they meet in the same (key, segment) partition.
     ev = ev.repartition("key", scan.SEGMENT).dropDuplicates(["key", scan.SEGMENT, "seq"])
     is_req = _is(REQUEST)
@@ -105,7 +110,7 @@ def build_flow(
         scan.Prefix("time_before", F.when(is_req, F.col("date_time")), inclusive=False),
         scan.Prefix(
             "last_req",
-            F.when(is_req, F.struct(F.col("seq").alias("s"), F.col("user_name").alias("u"), F.col("car_model").alias("m"))),
+            F.when(is_req, F.struct(F.col("seq").alias("s"), F.col("user_name").alias("u"), F.col("car_model").alias("m"), F.col("required_action").alias("a"))),
         ),
         scan.Prefix("requests_so_far", F.when(is_req, F.lit(1)), op="sum"),
         scan.Prefix(
@@ -131,6 +136,7 @@ def build_flow(
         F.col("last_req.s").alias("last_request_seq"),
         F.col("last_req.u").alias("last_user_name"),
         F.col("last_req.m").alias("last_car_model"),
+        F.col("last_req.a").alias("last_action"),
         F.col("requests_so_far").cast("long").alias("requests_so_far"),
         F.when(is_req, F.col("date_time") > F.greatest(seed, F.coalesce(F.col("time_before"), seed))).alias("fresh"),
         F.col("prior_listing.s").alias("prior_listing_seq"),
@@ -174,6 +180,7 @@ def commands(flow: Flow) -> DataFrame:
         F.col("kind").alias("cause"),
         F.col("last_request_seq").alias("request_seq"),
         F.col("last_upsert_model").alias("listed_model"),
+        F.col("last_action").alias("own_action"),
     )
 
 

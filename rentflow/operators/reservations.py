@@ -58,7 +58,11 @@ def decide(
     hold_seq (seq of the grant that opened the hold the command met or made,
     null when the car was free and stays free), message.
     """
-    flow = changelog.build_flow(requests_raw, listings_raw, rows_per_segment=rows_per_segment)
+    return decide_flow(changelog.build_flow(requests_raw, listings_raw, rows_per_segment=rows_per_segment), now)
+
+
+def decide_flow(flow: changelog.Flow, now: str = NOW_DEFAULT) -> Decisions:
+    """Decide the commands of a flow; see :func:`decide` for the columns."""
     cmds = changelog.commands(flow)
     decided = transitions.decide_commands(cmds, flow.segments, now)
     frame = decided.select(

@@ -68,8 +68,8 @@ class Prefix:
     """A running aggregate per key in ``seq`` order.
 
     ``expr`` is the row's contribution (null contributes nothing); ``op`` is
-    ``max`` (structs compare field by field) or ``sum``; ``inclusive`` says
-    whether the current row counts.
+    ``max`` or ``min`` (structs compare field by field) or ``sum``;
+    ``inclusive`` says whether the current row counts.
     """
 
     name: str
@@ -78,23 +78,34 @@ class Prefix:
     inclusive: bool = True
 
 
+_AGGREGATES = {"max": F.max, "min": F.min, "sum": F.sum}
+
+
 def _agg(op: str, c: Column) -> Column:
-    return F.max(c) if op == "max" else F.sum(c)
+    return _AGGREGATES[op](c)
 
 
 def keyed_prefix(
     df: DataFrame,
     prefixes: list[Prefix],
     segments: Segments,
-    key: str = "key",
+    key: str | tuple[str, ...] = "key",
     order: tuple[str, ...] = ("seq",),
+    ahead: bool = False,
 ) -> DataFrame:
     """Add one column per prefix: the aggregate over the key's rows up to this one.
 
     ``df`` must carry the segment column (see :func:`with_segment`), computed
     from the first ``order`` column. Further ``order`` columns break ties.
+    With ``ahead`` the scan runs backwards, so each row sees what follows it.
+    ``key`` may name several columns; in those, nulls are equal.
     """
-    w = Window.partitionBy(key, SEGMENT).orderBy(*order)
+    keys = [key] if isinstance(key, str) else list(key)
+
+    def turned(name: str) -> Column:
+        return F.col(name).desc() if ahead else F.col(name).asc()
+
+    w = Window.partitionBy(*keys, SEGMENT).orderBy(*map(turned, order))
     incl = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     excl = w.rowsBetween(Window.unboundedPreceding, -1)
     contrib = {p.name: p.expr for p in prefixes}
@@ -107,23 +118,27 @@ def keyed_prefix(
         return local.select(
             *df.columns,
             *[
-                (F.col(f"_l_{p.name}") if p.op == "max" else F.coalesce(F.col(f"_l_{p.name}"), F.lit(0))).alias(p.name)
+                (F.coalesce(F.col(f"_l_{p.name}"), F.lit(0)) if p.op == "sum" else F.col(f"_l_{p.name}")).alias(p.name)
                 for p in prefixes
             ],
         )
-    summary = base.groupBy(key, SEGMENT).agg(*[_agg(p.op, F.col(f"_c_{p.name}")).alias(f"_s_{p.name}") for p in prefixes])
-    before = Window.partitionBy(key).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+    summary = base.groupBy(*keys, SEGMENT).agg(*[_agg(p.op, F.col(f"_c_{p.name}")).alias(f"_s_{p.name}") for p in prefixes])
+    before = Window.partitionBy(*keys).orderBy(turned(SEGMENT)).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
-        key, SEGMENT, *[_agg(p.op, F.col(f"_s_{p.name}")).over(before).alias(f"_p_{p.name}") for p in prefixes]
+        *keys, SEGMENT, *[_agg(p.op, F.col(f"_s_{p.name}")).over(before).alias(f"_p_{p.name}") for p in prefixes]
     )
-    joined = local.join(carry, [key, SEGMENT], "left")
+    if len(keys) == 1:
+        joined = local.join(carry, [*keys, SEGMENT], "left")
+    else:
+        carry = carry.withColumnsRenamed({k: f"_k_{k}" for k in [*keys, SEGMENT]})
+        joined = local.join(carry, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in [*keys, SEGMENT]], "left")
     out = []
     for p in prefixes:
         lc, pc = F.col(f"_l_{p.name}"), F.col(f"_p_{p.name}")
-        if p.op == "max":
-            out.append(F.greatest(pc, lc).alias(p.name))
-        else:
+        if p.op == "sum":
             out.append((F.coalesce(pc, F.lit(0)) + F.coalesce(lc, F.lit(0))).alias(p.name))
+        else:
+            out.append((F.greatest if p.op == "max" else F.least)(pc, lc).alias(p.name))
     return joined.select(*df.columns, *out)
 
 

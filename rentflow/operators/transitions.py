@@ -419,6 +419,23 @@ def _entry_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield _batch_of(out, ENTRY_SCHEMA)
 
 
+def _entry_states(commands: DataFrame) -> DataFrame:
+    """The car's state at the start of each of its segments (see :data:`ENTRY_SCHEMA`)."""
+    transfers = (
+        commands.select(*COMMAND_INPUT)
+        .repartition("key", scan.SEGMENT)
+        .sortWithinPartitions("key", scan.SEGMENT, "seq")
+        .mapInArrow(_transfer_batches, TRANSFER_SCHEMA)
+    )
+    return transfers.repartition("key").sortWithinPartitions("key", scan.SEGMENT).mapInArrow(_entry_batches, ENTRY_SCHEMA)
+
+
+def _headed(commands: DataFrame, entries: DataFrame) -> DataFrame:
+    """Commands sorted by (key, segment, seq), each segment led by its row of ``entries`` (``_hdr`` 0)."""
+    rows = commands.withColumn("_hdr", F.lit(1)).unionByName(entries.withColumn("_hdr", F.lit(0)), allowMissingColumns=True)
+    return rows.repartition("key", scan.SEGMENT).sortWithinPartitions("key", scan.SEGMENT, "_hdr", "seq")
+
+
 def decide_commands(commands: DataFrame, segments: scan.Segments, now: str) -> DataFrame:
     """Decide every command; one row per command with the outcome and the state afterwards.
 
@@ -432,27 +449,60 @@ def decide_commands(commands: DataFrame, segments: scan.Segments, now: str) -> D
     if not segments.split:
         ordered = cmd.repartition("key", scan.SEGMENT).sortWithinPartitions("key", scan.SEGMENT, "seq")
         return ordered.mapInArrow(_decide_batches(now_us, with_entry=False), DECISION_SCHEMA)
-    transfers = (
-        cmd.select(*COMMAND_INPUT)
-        .repartition("key", scan.SEGMENT)
-        .sortWithinPartitions("key", scan.SEGMENT, "seq")
-        .mapInArrow(_transfer_batches, TRANSFER_SCHEMA)
-    )
-    entries = (
-        transfers.repartition("key")
-        .sortWithinPartitions("key", scan.SEGMENT)
-        .mapInArrow(_entry_batches, ENTRY_SCHEMA)
-    )
-    state_cols = [f.name for f in _STATE_FIELDS]
-    headed = cmd.select(
-        "*", F.lit(1).alias("_hdr"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in _STATE_FIELDS]
-    ).unionByName(
-        entries.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "key" else F.col("key") for f in PASS_THROUGH],
-            scan.SEGMENT,
-            F.lit(0).alias("_hdr"),
-            *state_cols,
-        )
+    return _headed(cmd, _entry_states(cmd)).mapInArrow(_decide_batches(now_us, with_entry=True), DECISION_SCHEMA)
+
+
+COMPARISON_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        *[T.StructField(n, T.StringType()) for n in ("user_name", "stored_action", "own_action", "outcome", "own_outcome")],
+    ]
+)
+
+
+def _compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Kernel of the comparison: two states per car, one fed with each action; rows whose outcomes differ."""
+    out = _empty(COMPARISON_SCHEMA)
+    current = None
+    names = ("key", scan.SEGMENT, "seq", "user_name", "required_action", "own_action")
+    entry_names = ("state_reserved", "state_renter", "own_reserved", "own_renter")
+    for batch in batches:
+        headed = "_hdr" in batch.schema.names
+        cols = [batch.column(n).to_pylist() for n in names]
+        entries = zip(*[batch.column(n).to_pylist() for n in ("_hdr", *entry_names)]) if headed else ()
+        for i, (key, seg, seq, user, stored_action, own_action) in enumerate(zip(*cols)):
+            if (key, seg) != current:
+                current = (key, seg)
+                stored, own = CarState(), CarState()
+            if headed:
+                hdr, reserved, renter, own_reserved, own_renter = next(entries)
+                if hdr == 0:
+                    stored, own = CarState(reserved, renter), CarState(own_reserved, own_renter)
+                    continue
+            outcome = stored.step(seq, stored_action == RESERVE, user, None, 0, 0)[0]
+            own_outcome = own.step(seq, own_action == RESERVE, user, None, 0, 0)[0]
+            if outcome != own_outcome:
+                for name, value in zip(COMPARISON_SCHEMA.names, (key, seq, user, stored_action, own_action, outcome, own_outcome)):
+                    out[name].append(value)
+        if len(out["key"]) >= _OUT_ROWS:
+            yield _batch_of(out, COMPARISON_SCHEMA)
+            out = _empty(COMPARISON_SCHEMA)
+    yield _batch_of(out, COMPARISON_SCHEMA)
+
+
+def compare_actions(commands: DataFrame, segments: scan.Segments) -> DataFrame:
+    """Commands whose outcome would differ if all were decided by ``own_action`` instead of ``required_action``.
+
+    Both state machines run over the commands in the same pass, each with its
+    own car state. Cars that are split get an entry state per machine.
+    """
+    cmd = commands.select(*COMMAND_INPUT, "own_action")
+    if not segments.split:
+        ordered = cmd.repartition("key", scan.SEGMENT).sortWithinPartitions("key", scan.SEGMENT, "seq")
+        return ordered.mapInArrow(_compare_batches, COMPARISON_SCHEMA)
+    stored = _entry_states(cmd).select("key", scan.SEGMENT, "state_reserved", "state_renter")
+    own = _entry_states(cmd.withColumn("required_action", F.col("own_action"))).select(
+        "key", scan.SEGMENT, F.col("state_reserved").alias("own_reserved"), F.col("state_renter").alias("own_renter")
     )
-    ordered = headed.repartition("key", scan.SEGMENT).sortWithinPartitions("key", scan.SEGMENT, "_hdr", "seq")
-    return ordered.mapInArrow(_decide_batches(now_us, with_entry=True), DECISION_SCHEMA)
+    return _headed(cmd, stored.join(own, ["key", scan.SEGMENT])).mapInArrow(_compare_batches, COMPARISON_SCHEMA)
