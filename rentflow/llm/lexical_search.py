@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentflow.llm.storage import stored
-from rentflow.llm.text_batches import RUN_BYTES, byte_codes, text_runs, utf8, word_hashes
+from rentflow.llm.text_batches import RUN_BYTES, byte_codes, text_runs, word_runs
 
 #: Documents returned for each item.
 TOP = 10
@@ -40,26 +40,9 @@ _BETWEEN = bytes(b for b in range(128) if not chr(b).isalnum())
 _CODES = byte_codes(_BETWEEN)
 
 
-def _term_runs(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes of the terms of all texts in order, and the number of the text of each, in runs of about RUN_BYTES."""
-    data, bounds = utf8(column)
-    low = 0
-    while low < len(data):
-        high = low + RUN_BYTES
-        # A run ends at a byte that is in no term, or where a text ends.
-        while high < len(data) and _CODES[data[high]] and bounds[np.searchsorted(bounds, high)] != high:
-            stretch = np.flatnonzero(_CODES[data[high : high + RUN_BYTES]] == 0)
-            high = min(high + (int(stretch[0]) if len(stretch) else RUN_BYTES), int(bounds[np.searchsorted(bounds, high)]))
-        high = min(high, len(data))
-        within = np.clip(bounds - low, 0, high - low)
-        hashes, starts, _ = word_hashes(data[low:high], within, _CODES)
-        yield hashes, np.searchsorted(bounds, starts + low, side="right") - 1
-        low = high
-
-
 def terms_of(text: str) -> np.ndarray:
     """Hashes of a text's terms, repeats included."""
-    return np.concatenate([np.zeros(0, np.uint64), *(hashes for hashes, _ in _term_runs(pa.array([text])))])
+    return np.concatenate([np.zeros(0, np.uint64), *(hashes for hashes, _ in word_runs(pa.array([text]), _CODES, RUN_BYTES))])
 
 
 def term_vectors(docs: DataFrame, terms: np.ndarray) -> DataFrame:
@@ -72,7 +55,7 @@ def term_vectors(docs: DataFrame, terms: np.ndarray) -> DataFrame:
     def run(batches):
         for part in text_runs(batches):
             lengths, pairs = np.zeros(part.num_rows, np.int64), []
-            for hashes, text in _term_runs(part.column("text")):
+            for hashes, text in word_runs(part.column("text"), _CODES, RUN_BYTES):
                 lengths += np.bincount(text, minlength=part.num_rows)
                 place = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
                 known = terms[place] == hashes

@@ -2,41 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.llm.samples import fold, labelled_texts
-from rentflow.llm.text_batches import WHITE_SPACE, byte_codes, scrambled, text_runs, utf8, word_hashes
+from rentflow.llm.text_batches import WHITE_SPACE, byte_codes, scrambled, text_runs, utf8, word_runs
 
 #: Rows that hold the vectors of hashed features, their length, and labelled texts to learn from.
 CELLS, WIDTH, SAMPLE = 1 << 15, 8, 4000
 
+#: Features are taken from so many bytes of text at once; they need some hundred times as much memory.
+FEATURE_BYTES = 1 << 18
+
 _CODES = byte_codes(WHITE_SPACE, fold=False)
 _SHIFT = np.uint64(64 - CELLS.bit_length() + 1)
 _AGAIN = np.uint64(0xA5A5A5A5A5A5A5A5)
 
 
-def feature_cells(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Cells of all features of the texts in a row, and the number of the text that each belongs to.
+def feature_runs(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cells of all features of the texts, and the number of the text that each belongs to, some at a time.
 
     Features are words, and runs of two and three bytes. A word that repeats the one before it
     counts as one and the same feature, whatever the word.
     """
+    last = None
+    for words, text in word_runs(column, _CODES, FEATURE_BYTES):
+        if len(words):
+            again = np.concatenate([[(words[0], text[0]) == last], (words[1:] == words[:-1]) & (text[1:] == text[:-1])])
+            last = words[-1], text[-1]
+            yield (np.where(again, _AGAIN, words) >> _SHIFT).astype(np.int64), text
     data, bounds = utf8(column)
-    words, starts, _ = word_hashes(data, bounds, _CODES)
-    if len(words):
-        words[1:][words[1:] == words[:-1]] = _AGAIN
-    wide = data.astype(np.uint64)
-    pairs = wide[:-1] << np.uint64(8) | wide[1:]
-    triples = pairs[:-1] << np.uint64(8) | wide[2:]
-    places = np.concatenate([starts, np.arange(len(pairs)), np.arange(len(triples))])
-    cells = np.concatenate([words, scrambled(pairs | np.uint64(1 << 32)), scrambled(triples | np.uint64(1 << 33))]) >> _SHIFT
-    reach = np.concatenate([np.zeros(len(starts), np.int64), np.ones(len(pairs), np.int64), np.full(len(triples), 2)])
-    text = np.searchsorted(bounds, places, side="right") - 1
-    inside = places + reach < bounds[text + 1]
-    return cells[inside].astype(np.int64), text[inside]
+    for low in range(0, len(data), FEATURE_BYTES):
+        wide = data[low : low + FEATURE_BYTES + 2].astype(np.uint64)
+        text = np.repeat(np.arange(len(column)), np.diff(np.clip(bounds - low, 0, len(wide))))
+        runs = wide
+        for reach in (1, 2):
+            runs = runs[:-1] << np.uint64(8) | wide[reach:]
+            inside = np.flatnonzero(text[reach:][:FEATURE_BYTES] == text[:-reach][:FEATURE_BYTES])
+            yield (scrambled(runs[inside] | np.uint64(reach << 32)) >> _SHIFT).astype(np.int64), text[inside]
 
 
 class QualityModel:
@@ -75,10 +82,11 @@ class QualityModel:
 
 def quality_scores(column: pa.Array, weights: np.ndarray) -> np.ndarray:
     """Chance of good quality per text; even odds for texts without features."""
-    cells, text = feature_cells(column)
-    many = np.bincount(text, minlength=len(column))
-    odds = np.bincount(text, weights=weights[cells], minlength=len(column)) / np.maximum(many, 1)
-    return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
+    many, odds = np.zeros((2, len(column)))
+    for cells, text in feature_runs(column):
+        many += np.bincount(text, minlength=len(column))
+        odds += np.bincount(text, weights=weights[cells], minlength=len(column))
+    return 1 / (1 + np.exp(-np.clip(odds / np.maximum(many, 1), -50, 50)))
 
 
 def _counts(batches):
@@ -86,7 +94,7 @@ def _counts(batches):
     for part in text_runs(batches):
         rows = []
         for k in range(part.num_rows):
-            counts = np.bincount(feature_cells(part.column("text").slice(k, 1))[0], minlength=CELLS)
+            counts = sum((np.bincount(cells, minlength=CELLS) for cells, _ in feature_runs(part.column("text").slice(k, 1))), np.zeros(CELLS, np.int64))
             used = np.flatnonzero(counts)
             rows.append((used.astype(np.int32).tobytes(), counts[used].astype(np.int32).tobytes()))
         cells, counts = zip(*rows)

@@ -93,3 +93,22 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, codes: np.ndarray) -> tupl
     np.cumsum(coded * _powers[: len(data)], out=sums[1:])
     hashes = scrambled((sums[ends] - sums[starts]) * _inverses[starts])
     return hashes, starts, np.searchsorted(starts, bounds)
+
+
+def word_runs(column: pa.Array, codes: np.ndarray, run_bytes: int = RUN_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of all words in order, and the number of the text of each, for about run_bytes at a time.
+
+    Memory depends on run_bytes and the longest word, not on the length of the texts.
+    """
+    data, bounds = utf8(column)
+    low = 0
+    while low < len(data):
+        high = low + run_bytes
+        # A run ends at a byte that is in no word, or where a text ends.
+        while high < len(data) and codes[data[high]] and bounds[np.searchsorted(bounds, high)] != high:
+            between = np.flatnonzero(codes[data[high : high + run_bytes]] == 0)
+            high = min(high + (int(between[0]) if len(between) else run_bytes), int(bounds[np.searchsorted(bounds, high)]))
+        high = min(high, len(data))
+        hashes, starts, _ = word_hashes(data[low:high], np.clip(bounds - low, 0, high - low), codes)
+        yield hashes, np.searchsorted(bounds, starts + low, side="right") - 1
+        low = high
