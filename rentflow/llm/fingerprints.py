@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from rentflow.llm.storage import stored
 from rentflow.llm.text_batches import scrambled, text_runs
+from rentflow.llm.workers import send_package
 
 #: Code points in a span, and the number of slots that the spans of a text compete for.
 SPAN, SLOTS = 12, 128
-#: Documents that lie next to each other in one partition.
-NEIGHBOURS = 2_000
+#: Bytes of documents that lie next to each other in one partition, and the most partitions; beyond them, each holds more.
+RANGE_BYTES, MOST_RANGES = 6 << 20, 100_000
 
 _FIELDS = ((2147483647, 911382323), (2147483629, 972663749))  # two primes, each with a base
 _PAIRS = np.frombuffer("".join([f"{value:02x}" for value in range(256)] + ["--"]).encode(), np.uint16)
@@ -98,9 +99,9 @@ def likeness(one: str, other: str) -> float:
 
 
 def _first_ids(docs: DataFrame) -> np.ndarray:
-    """The first doc_id of each range of about NEIGHBOURS documents, in order."""
+    """The first doc_id of each range of about RANGE_BYTES, in order."""
     ids = docs.select(F.coalesce("doc_id", F.lit(_LOWEST)).alias("doc_id"))
-    ranges = max(1, ids.count() // NEIGHBOURS)
+    ranges = min(MOST_RANGES, 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES)
     ids = stored(ids.repartitionByRange(ranges, "doc_id").select("doc_id", F.spark_partition_id().alias("part")))
     return np.array(sorted(row[0] for row in ids.groupBy("part").agg(F.min("doc_id")).select("min(doc_id)").collect()), np.int64)
 
@@ -115,6 +116,7 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     common_edited and common_next (code points that these begin with in common). Null texts count
     as empty; a null doc_id comes before all others; rows with equal doc_id follow each other.
     """
+    send_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     firsts = _first_ids(docs)
     if not len(firsts):

@@ -6,6 +6,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,9 @@ from ahocorasick import Automaton
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm.license_texts import NAMES, NOTICES
+from rentflow.llm.license_texts import CC_LICENSES, CC_PARTS, DOCUMENTS, FILLING, GRANTS, NAMES, NOTICES
 from rentflow.llm.text_batches import text_runs
+from rentflow.llm.workers import send_package
 
 #: Share of a wording's words that must be found in order, and the room for extra words between them.
 COVERAGE, ROOM = 0.85, 1.25
@@ -25,30 +27,21 @@ _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 _SENTENCE_END = re.compile(r"[^\w\s]*[.;!?][^\w\s]*\s")
 _TEMPLATE_WORD = re.compile(r"(\{?)([^\W_]+(?:\.\d+)*)")
 
-_LEAD = (
-    "(?:(?:this (?:[a-z]+ ){1,2}(?:is |are ))?(?:dual )?(?:licensed|released|distributed|available|published|provided|shared|covered) "
-    "(?:[a-z]+ ){0,2}?under (?:either (?:of )?)?(?:the )?(?:terms (?:and conditions )?of )?(?:version (?P<before>[0-9.]*[0-9]) of )?(?:the |an? )?|spdx license identifier )"
-)
-_VERSION = "(?:(?: license)?(?: version| ver| v)? ?v?(?P<after>[0-9](?:[.][0-9])?)(?![.]?[0-9a-z]))?"
-_PARTS = {"by": "BY", "attribution": "BY", "nc": "NC", "noncommercial": "NC", "nd": "ND", "noderivs": "ND", "noderivatives": "ND", "sa": "SA", "sharealike": "SA"}
+# A version written right behind "v" or a short name, as in GPLv3.
+_GLUED = re.compile(r"([a-z]{3,4}|)v([0-9](?:\.[0-9]+)?)")
+_NUMBER = re.compile(r"[0-9](?:\.[0-9]+)?")
+#: Words that may stand between the grant and the license's name.
+REACH = 14
 
 
-def _short_notices() -> tuple[re.Pattern, re.Pattern]:
-    """The first license of a short notice, and a further one right behind it."""
-    names = "|".join(f"(?P<n{k}>{name})(?![a-z0-9])" if not versions else f"(?P<n{k}>{name})(?![a-uw-z])" for k, (name, versions) in enumerate(NAMES.values()))
-    further = " (?:or|and) (?:(?:under|the|version (?P<before>[0-9.]*[0-9]) of) )*"
-    return tuple(re.compile(f"{lead}(?:{names}){_VERSION}") for lead in (f"(?<![a-z0-9]){_LEAD}", further))
-
-
-def _license_name(match: re.Match) -> str:
-    """The license that a short notice names, with its version if it gives one."""
-    number, words = next((int(group[1:]), text) for group, text in match.groupdict().items() if group[0] == "n" and text)
-    name, (_, versions) = list(NAMES.items())[number]
-    if name == "CC":
-        words = re.sub("(non|no|share) ", r"\1", words)
-        name = "-".join(["CC", *dict.fromkeys(_PARTS[word] for word in words.split() if word in _PARTS)])
-    version = match["before"] or match["after"]
-    return f"{name}-{version if '.' in version else version + '.0'}" if versions and version else name
+def _short_templates() -> list[tuple[str, bool, list[str]]]:
+    """Family, whether it has versions, and the words of its name; longer names first."""
+    names = [(family, versions, name) for family, (spelled, versions) in NAMES.items() for name in spelled]
+    for kind in CC_LICENSES:
+        parts = kind.split("-")
+        names += [(f"CC-{kind}", True, f"{start} {' '.join(parts).lower()}") for start in ("cc", "creative commons")]
+        names += [(f"CC-{kind}", True, f"creative commons {' '.join(spelled)}") for spelled in product(*map(CC_PARTS.get, parts))]
+    return sorted(((family, versions, name.split(" ")) for family, versions, name in names), key=lambda t: -len(t[2]))
 
 
 def aligned(text: list[str], template: list[str]) -> list[tuple[int, int]]:
@@ -109,16 +102,19 @@ def _compact(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 class LicenseFinder:
-    def __init__(self, notices: dict[str, list[str]]):
-        self.templates, (self.short, self.further) = [], _short_notices()
-        for name, texts in notices.items():
-            for text in texts:
-                marks, words = zip(*_TEMPLATE_WORD.findall(text.lower()))
-                self.templates.append((name, list(words), {at for at, mark in enumerate(marks) if mark}))
+    def __init__(self, notices: dict[str, list[str]], documents: dict[str, list[str]]):
+        self.templates, self.short = [], _short_templates()
+        self.grants = set(GRANTS.split())
+        self.filling = set(FILLING.split()) | {word for _, _, name in self.short for word in name}
+        for whole, wordings in ((False, notices), (True, documents)):
+            for name, texts in wordings.items():
+                for text in texts:
+                    marks, words = zip(*_TEMPLATE_WORD.findall(text.lower()))
+                    self.templates.append((name, list(words), {at for at, mark in enumerate(marks) if mark}, whole))
         self.templates.sort(key=lambda t: -len(t[1]))
         # A text without any of these words misses too many words of every wording.
         telling = set()
-        for _, words, _ in self.templates:
+        for _, words, *_ in self.templates:
             missing = 0
             for word, uses in sorted(Counter(words).items(), key=lambda w: (w[0] not in telling, -len(w[0]))):
                 if missing > (1 - COVERAGE) * len(words):
@@ -136,8 +132,8 @@ class LicenseFinder:
             return []
         places = [(match[0].lower(), match.start(), match.end()) for match in _WORD.finditer(text)]
         words, found, taken = [p[0] for p in places], [], np.zeros(len(places) + 1, bool)
-        vocabulary = set(words)
-        for name, template, needed in self.templates:
+        vocabulary, mentions = set(words), True
+        for name, template, needed, whole in self.templates:
             known, width, least = set(template), int(ROOM * len(template)) + 1, COVERAGE * len(template)
             if sum(word in vocabulary for word in template) < least:
                 continue
@@ -153,35 +149,82 @@ class LicenseFinder:
                     if not taken[first : last + 1].any():
                         taken[first : last + 1] = True
                         found.append((name, share, places[first][1], places[last][2]))
+                        mentions &= not whole
                 if at < done or at >= len(words):
                     continue
                 pairs = _compact([(at + i, j) for i, j in aligned(words[at : at + width + step], template)])
                 done = at + step
                 if len(pairs) >= least and len(pairs) > len(best) and needed <= {j for _, j in pairs}:
                     best = pairs
-        found += self._named(text, places, taken)
+        # A license document only mentions the licenses that it names.
+        found += self._named(text, places, taken) if mentions else []
         return sorted(found, key=lambda f: f[2])
 
     def _named(self, text: str, places: list[tuple[str, int, int]], taken: np.ndarray) -> list[tuple[str, float, int, int]]:
         """Short notices, which name licenses after words such as "licensed under"."""
-        starts = np.cumsum([0, *(len(word) + 1 for word, _, _ in places)])
-        # A line break stands for the end of a sentence, which no notice goes beyond.
-        ends = [_SENTENCE_END.match(text, end) and word not in ("v", "ver") for word, _, end in places]
-        line = "".join(word + ("\n" if end else " ") for (word, _, _), end in zip(places, ends)).replace("licence", "license")
+        words, at = [], []  # words in their common form, and the place of each
+        for k, (word, _, _) in enumerate(places):
+            glued = _GLUED.fullmatch(word)
+            parts = [part for part in glued.groups() if part] if glued and (not glued[1] or glued[1] in self.filling) else [word.replace("licence", "license")]
+            words += parts
+            at += [k] * len(parts)
+        # No notice goes beyond the end of a sentence.
+        ends = [bool(_SENTENCE_END.match(text, places[k][2])) and word not in ("v", "ver") for word, k in zip(words, at)]
         found = []
-        for match in self.short.finditer(line):
-            while match:
-                begin = match.start() + (line[match.start()] == " ")
-                first, last = (int(np.searchsorted(starts, at, side="right")) - 1 for at in (begin, match.end() - 1))
-                if not taken[first : last + 1].any():
-                    found.append((_license_name(match), 1.0, places[first][1], places[last][2]))
-                match = self.further.match(line, match.end())
+        for k, word in enumerate(words):
+            if word == "under":
+                start = next((j for j in range(k - 1, max(-1, k - 5), -1) if words[j] in self.grants), None)
+            else:
+                start = k if words[k : k + 3] == ["spdx", "license", "identifier"] else None
+            if start is None or any(ends[start:k]):
+                continue
+            # "This program is" belongs to the notice.
+            if words[max(0, start - 1) : start] in (["is"], ["are"]):
+                start = next((j for j in (start - 3, start - 4) if j >= 0 and words[j] == "this" and not any(ends[j:start])), start)
+            stop = next((j + 1 for j in range(k, len(words)) if ends[j]), len(words))
+            found += self._names(words[start:stop], k - start, at[start:stop], places, taken)
         return found
 
+    def _names(self, clause: list[str], lead: int, at: list[int], places: list[tuple[str, int, int]], taken: np.ndarray) -> list[tuple[str, float, int, int]]:
+        """The licenses that a clause names, whose place lead holds "under" or "spdx"."""
+        # The names may only be parted from the lead by words that such notices have.
+        close = next((j for j in range(lead + 1, len(clause)) if not (clause[j] in self.filling or clause[j] in ("v", "ver", "identifier") or _NUMBER.fullmatch(clause[j]))), len(clause))
+        clause = clause[: min(close, lead + REACH + 8)]
+        vocabulary, found = set(clause[lead:]), []
+        for family, versions, name in self.short:
+            while vocabulary.issuperset(name):
+                template = [*clause[: lead + 1], *name]
+                pairs = dict((j, i) for i, j in aligned([word if not taken[at[i]] or i <= lead else "" for i, word in enumerate(clause)], template))
+                own = [pairs.get(j, -1) for j in range(lead + 1, len(template))]
+                if own[0] <= lead or own != list(range(own[0], own[0] + len(own))):
+                    break
+                first, last = own[0], own[-1]
+                version, end = self._version(clause, first, last) if versions else (None, last)
+                while end + 1 < len(clause) and clause[end] != "license" and clause[end + 1] == "license":
+                    end += 1
+                taken[at[first] : at[end] + 1] = True
+                label = f"{family}-{version if '.' in version else version + '.0'}" if version else family
+                found.append((first, end, label, len(pairs) / len(template)))
+        # The first notice begins with the grant.
+        found.sort()
+        return [(label, share, places[at[first if k else 0]][1], places[at[end]][2]) for k, (first, end, label, share) in enumerate(found)]
+
+    def _version(self, clause: list[str], first: int, last: int) -> tuple[str | None, int]:
+        """The version behind a name, or in front of it ("version 2 of the"), and where the notice ends."""
+        for k in range(last + 1, min(last + 5, len(clause))):
+            if _NUMBER.fullmatch(clause[k]):
+                return clause[k], k
+            if clause[k] not in ("license", "version", "v", "ver"):
+                break
+        before = [word for word in clause[max(0, first - 4) : first] if word not in ("the", "gnu", "of")]
+        if before and _NUMBER.fullmatch(before[-1]) and clause[first - 1] in ("of", "the", "gnu"):
+            return before[-1], last
+        return None, last
+
 
 @cache
 def _finder() -> LicenseFinder:
-    return LicenseFinder(NOTICES)
+    return LicenseFinder(NOTICES, DOCUMENTS)
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -190,6 +233,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     docs has doc_id and text; other columns are ignored. One row per notice, so a text without any
     has no row; null and empty texts have none. Letter case, punctuation and line breaks don't matter.
     """
+    send_package(docs.sparkSession)
 
     def run(batches):
         finder = _finder()

@@ -92,28 +92,85 @@ NOTICES = {
 NOTICES["MIT-0"] = [NOTICES["MIT"][0].replace(_MIT_CONDITION, "")]
 NOTICES["0BSD"] = [NOTICES["ISC"][0].replace(_ISC_CONDITION, "")]
 
-#: Names in short notices, as patterns with a space for whatever parts words, and whether versions tell them apart.
+
+
+def _gnu_document(name: str, version: str, year: str, owner: str = "Free Software Foundation, Inc.") -> str:
+    """The head of a license document of this family."""
+    return (
+        f"{name} Version {{{version}}} Copyright (C) {year} {owner} Everyone is {{permitted}} to copy and distribute verbatim copies of this "
+        "license document, but changing it is not allowed."
+    )
+
+
+#: How license documents begin, which are the licenses themselves and not notices that refer to them.
+DOCUMENTS = {
+    "GPL-1.0": [_gnu_document("GNU {General} Public License", "1", "1989")],
+    "GPL-2.0": [_gnu_document("GNU {General} Public License", "2", "1991")],
+    "GPL-3.0": [_gnu_document("GNU {General} Public License", "3", "2007")],
+    "LGPL-2.0": [_gnu_document("GNU {Library} General Public License", "2", "1991")],
+    "LGPL-2.1": [_gnu_document("GNU {Lesser} General Public License", "2.1", "1991, 1999")],
+    "LGPL-3.0": [_gnu_document("GNU {Lesser} General Public License", "3", "2007")],
+    "AGPL-3.0": [_gnu_document("GNU {Affero} General Public License", "3", "2007")],
+    "GFDL-1.1": [_gnu_document("GNU Free {Documentation} License", "1.1", "2000")],
+    "GFDL-1.2": [_gnu_document("GNU Free {Documentation} License", "1.2", "2000, 2001, 2002")],
+    "GFDL-1.3": [_gnu_document("GNU Free {Documentation} License", "1.3", "2000, 2001, 2002, 2007, 2008")],
+    "Artistic-1.0": [
+        "The \"{Artistic} License\" Preamble The intent of this document is to state the conditions under which a Package may be copied, such "
+        "that the Copyright Holder maintains some semblance of artistic control over the development of the package"
+    ],
+    "Artistic-2.0": [_gnu_document("The {Artistic} License", "2.0", "2000-2006", "The Perl Foundation.").replace("Version ", "")],
+    "Apache-2.0": [
+        "{Apache} License Version {2.0}, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND "
+        "DISTRIBUTION 1. {Definitions}."
+    ],
+    "MPL-1.1": ["{Mozilla} Public License Version {1.1} 1. {Definitions}. 1.0.1. \"Commercial Use\" means distribution or otherwise making the Covered Code available to a third party."],
+    "MPL-2.0": [
+        "{Mozilla} Public License Version {2.0} 1. {Definitions} 1.1. \"Contributor\" means each individual or legal entity that creates, "
+        "contributes to the creation of, or owns Covered Software."
+    ],
+}
+
+#: Names that follow words such as "licensed under", and whether versions tell them apart.
 NAMES = {
-    "AGPL": ("(?:gnu )?(?:affero general public license|agpl)", True),
-    "LGPL": ("(?:gnu )?(?:(?:lesser|library) general public license|lgpl)", True),
-    "GPL": ("(?:gnu )?(?:general public license|gpl)", True),
-    "Apache": ("apache(?: software)?(?: license)?", True),
-    "MPL": ("(?:mozilla public license|mpl)", True),
-    "EPL": ("(?:eclipse public license|epl)", True),
-    "EUPL": ("(?:european union public license|eupl)", True),
-    "Artistic": ("artistic license", True),
-    "BSL-1.0": ("(?:boost software license|bsl 1.0)", False),
-    "BSD-2-Clause": ("(?:(?:bsd 2|2 clause bsd|two clause bsd)(?: clause)?|(?:simplified|freebsd) bsd)(?: license)?", False),
-    "BSD-3-Clause": ("(?:(?:bsd 3|3 clause bsd|three clause bsd)(?: clause)?|(?:new|modified|revised) bsd)(?: license)?", False),
-    "BSD-4-Clause": ("(?:(?:bsd 4|4 clause bsd|four clause bsd)(?: clause)?|original bsd)(?: license)?", False),
-    "0BSD": ("(?:0bsd|zero clause bsd)(?: license)?", False),
-    "BSD": ("bsd(?: style)?(?: license)?", False),
-    "MIT-0": ("(?:mit 0|mit no attribution)(?: license)?", False),
-    "MIT": ("(?:mit|expat)(?: license)?", False),
-    "ISC": ("isc(?: license)?", False),
-    "Zlib": ("zlib(?: license)?", False),
-    "Unlicense": ("unlicense", False),
-    "WTFPL": ("wtfpl", False),
-    "CC0-1.0": ("(?:cc0|creative commons zero)(?: 1.0)?(?: universal)?", False),
-    "CC": ("(?:cc|creative commons)(?: (?:by|nc|nd|sa|attribution|non ?commercial|no ?deriv(?:ative)?s|share ?alike))+", True),
+    "AGPL": (["gnu affero general public license", "affero general public license", "gnu agpl", "agpl"], True),
+    "LGPL": (
+        [
+            *(f"{gnu}{kind} general public license" for gnu in ("gnu ", "") for kind in ("lesser", "library")),
+            "gnu lgpl",
+            "lgpl",
+        ],
+        True,
+    ),
+    "GPL": (["gnu general public license", "general public license", "gnu gpl", "gpl"], True),
+    "Apache": (["apache software license", "apache license", "apache software", "apache"], True),
+    "MPL": (["mozilla public license", "mpl"], True),
+    "EPL": (["eclipse public license", "epl"], True),
+    "EUPL": (["european union public license", "eupl"], True),
+    "Artistic": (["artistic license"], True),
+    "BSL-1.0": (["boost software license", "bsl 1.0"], False),
+    "BSD-2-Clause": (["bsd 2 clause", "2 clause bsd", "two clause bsd", "simplified bsd", "freebsd"], False),
+    "BSD-3-Clause": (["bsd 3 clause", "3 clause bsd", "three clause bsd", "new bsd", "modified bsd", "revised bsd"], False),
+    "BSD-4-Clause": (["bsd 4 clause", "4 clause bsd", "four clause bsd", "original bsd"], False),
+    "0BSD": (["0bsd", "zero clause bsd"], False),
+    "BSD": (["bsd", "bsd style"], False),
+    "MIT-0": (["mit 0", "mit no attribution"], False),
+    "MIT": (["mit", "expat"], False),
+    "ISC": (["isc"], False),
+    "Zlib": (["zlib"], False),
+    "Unlicense": (["unlicense"], False),
+    "WTFPL": (["wtfpl"], False),
+    "CC0-1.0": (["cc0", "creative commons zero"], False),
+}
+
+#: Creative Commons licenses are named by their parts, which may be spelled in these ways.
+CC_PARTS = {
+    "BY": ["attribution"],
+    "NC": ["noncommercial", "non commercial"],
+    "ND": ["noderivatives", "no derivatives", "noderivs"],
+    "SA": ["sharealike", "share alike"],
 }
+CC_LICENSES = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
+
+#: What is done under a license, and the words that may stand between that and the license's name.
+GRANTS = "licensed released distributed available published provided shared covered"
+FILLING = "under either of the terms and conditions version license licenses a an or following gnu dual your choice"

@@ -9,18 +9,27 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm.text_batches import text_runs
+from rentflow.llm.text_batches import scrambled, text_runs, utf8
+from rentflow.llm.workers import send_package
 
 MARK = "▁"  # stands for a space inside pieces
-#: Words whose pieces a worker remembers, and pairs of pieces. A full memory starts anew.
-KNOWN_WORDS, KNOWN_PAIRS = 400_000, 1_000_000
-#: Bytes of text whose new words are indexed at once. The index takes a few hundred times as much memory as their letters.
-INDEXED_BYTES = 1 << 20
+#: Bytes that remembered words and their pieces may take in a worker. When half of them are used, what did not
+#: come up since the last time is forgotten.
+KNOWN_BYTES = 200 << 20
+#: Pairs of pieces that a worker remembers, as a power of two.
+KNOWN_PAIRS = 21
+#: Letters of new words that are indexed at once. The index takes a few hundred times as much memory.
+INDEXED = 1 << 20
+#: Bytes of text whose words are told apart at once.
+RUN_BYTES = 8 << 20
 
 _WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+# Texts with marks in a row, or with one behind the last word, are not simply split at spaces.
+_LOOSE = f"^ |  | $|{MARK}"
 _UNKNOWN, _OPEN = -1, -2
 _BETWEEN = 0x110000  # stands between words, above all characters
 
@@ -61,27 +70,78 @@ class PieceCodec:
             self.first[row, : self.lengths[row]] = [ord(c) for c in self.names[i]]
         self.beyond = self.first.copy()
         self.beyond[np.arange(len(normal)), self.lengths] = _BETWEEN + 1
-        self.words: dict[str, bytes] = {}  # ids of 4 bytes each
-        # Pairs of pieces in order, and whether both stay whole next to each other. The last one is only an end.
-        self.pairs, self.whole = np.array([np.iinfo(np.int64).max]), np.zeros(1, bool)
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Piece ids of each text."""
-        split = [_WORDS.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
-        used = set(chain.from_iterable(split))
-        new = used - self.words.keys()
-        if len(self.words) + len(new) > KNOWN_WORDS:
-            self.words.clear()
-            new = used
-        if new:
-            self._learn(sorted(new))
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in split]
+        sizes = np.array(list(map(len, self.plain)))
+        self.letters = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), size, [None, pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)), pa.py_buffer(b"".join(self.plain))]
+        )
+        # Ids of 4 bytes each, of words that came up lately and before.
+        self.words: dict[str, bytes] = {}
+        self.old_words: dict[str, bytes] = {}
+        self.known_bytes = 0
+        # Pairs of pieces, each at the place that its hash gives, and whether both stay whole next to each other.
+        self.pairs, self.whole = np.full(1 << KNOWN_PAIRS, -1), np.zeros(1 << KNOWN_PAIRS, bool)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all texts in a row, and where each text's begin (null: empty)."""
+        texts = pc.fill_null(texts, "")
+        loose = pc.match_substring_regex(texts, _LOOSE)
+        split = pc.split_pattern(pc.if_else(loose, "", texts), " ")
+        bounds = split.offsets.to_numpy().astype(np.int64) - split.offsets[0].as_py()
+        told = split.flatten().dictionary_encode()
+        plain = [MARK + word if word else "" for word in told.dictionary.to_pylist()]
+        rest = np.flatnonzero(loose.to_numpy(zero_copy_only=False))
+        others = [_WORDS.findall(MARK + text.replace(" ", MARK)) for text in texts.take(pa.array(rest)).to_pylist()]
+        values = self._known({*plain, *chain.from_iterable(others)} - {""})
+        values[""] = b""
+        # A text that is not split stands for its only word.
+        pieces = [*map(values.__getitem__, plain), *(b"".join(map(values.__getitem__, words)) for words in others)]
+        place = told.indices.to_numpy().astype(np.int64)
+        place[bounds[rest]] = len(plain) + np.arange(len(rest))
+        cuts = np.concatenate([[0], np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4)])
+        pool = pa.LargeListArray.from_arrays(pa.array(cuts), pa.array(np.frombuffer(b"".join(pieces), np.int32)))
+        starts = np.concatenate([[0], np.cumsum(np.diff(cuts)[place])])
+        return pool.take(pa.array(place)).flatten().to_numpy(), starts[bounds]
 
     def decode(self, ids: list[int]) -> str:
         """The text of these pieces; bytes that are no UTF-8 become replacement characters."""
         return b"".join(map(self.plain.__getitem__, ids)).decode(errors="replace")[1:]
 
-    def _learn(self, words: list[str]) -> None:
+    def restores(self, texts: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each text, whether its pieces spell it: what decode gives, compared as bytes."""
+        _, cuts, letters = self.letters.take(pa.array(ids)).buffers()
+        ends = np.frombuffer(cuts, np.int64)[bounds]
+        spelled = np.frombuffer(letters or b"", np.uint8)
+        data, starts = utf8(texts)
+        same = []
+        for low, high, start, end in zip(ends.tolist(), ends[1:].tolist(), starts.tolist(), starts[1:].tolist()):
+            same.append(high - low - 1 == end - start and np.array_equal(spelled[low + 1 : high], data[start:end]) if high > low else start == end)
+        return np.array(same, bool)
+
+    def _known(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of these words; those that are not remembered are indexed and matched."""
+        found = {word: self.words.get(word) for word in words}
+        unseen = [word for word, ids in found.items() if ids is None]
+        new = []
+        for word in unseen:
+            found[word] = self.old_words.get(word)
+            if found[word] is None:
+                new.append(word)
+        new.sort()
+        ends = np.cumsum(np.fromiter(map(len, new), np.int64, len(new)))
+        start = 0
+        while start < len(new):
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + INDEXED, side="right")))
+            found.update(self._learned(new[start:stop]))
+            start = stop
+        for word in unseen:
+            self.words[word] = found[word]
+            self.known_bytes += 200 + len(word) + len(found[word])
+        if self.known_bytes > KNOWN_BYTES // 2:
+            self.words, self.old_words, self.known_bytes = {}, self.words, 0
+        return found
+
+    def _learned(self, words: list[str]) -> dict[str, bytes]:
+        found = {}
         joined = " ".join(words)
         points = np.frombuffer(joined.encode("utf-32-le"), np.uint32).copy()
         sizes = np.array([len(word) for word in words])
@@ -114,20 +174,26 @@ class PieceCodec:
         cuts = cuts.tolist()
         packed = pieces.astype(np.int32).tobytes()
         for word, low, high in zip(words, cuts, cuts[1:]):
-            self.words[word] = packed[4 * low : 4 * high]
+            found[word] = packed[4 * low : 4 * high]
         for word in spelled_words:
             ends, ids = places[cuts[word] : cuts[word + 1]].tolist(), pieces[cuts[word] : cuts[word + 1]].tolist()
             spelled = [[i] if i != _UNKNOWN else [self.byte_ids[b] for b in joined[end - 1].encode()] for end, i in zip(ends, ids)]
-            self.words[words[word]] = np.array(list(chain.from_iterable(spelled)), np.int32).tobytes()
+            found[words[word]] = np.array(list(chain.from_iterable(spelled)), np.int32).tobytes()
+        return found
 
     def _places(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and id of every piece at every place, from a suffix array of the points."""
         count, rank, step = len(points), np.unique(points, return_inverse=True)[1].astype(np.int64), 1
         while step < self.width:
-            after = np.zeros(count, np.int64)
-            after[:-step] = rank[step:] + 1
-            rank = np.unique(rank * (count + 2) + after, return_inverse=True)[1]
-            step *= 2
+            # As many neighbours' ranks as fit into one number are compared at once.
+            bits = int(rank.max() + 2).bit_length()
+            joined, reach = rank + 1, 1
+            while reach * step < self.width and (reach + 1) * bits < 64:
+                joined = joined << bits
+                joined[: -reach * step] |= rank[reach * step :] + 1
+                reach += 1
+            step *= reach
+            rank = joined if step >= self.width else np.unique(joined, return_inverse=True)[1]
         suffixes = np.argsort(rank, kind="stable")
         padded = np.concatenate([points, np.zeros(self.width + 1, np.uint32)])
         text = f"U{self.width + 1}"
@@ -142,18 +208,17 @@ class PieceCodec:
         """Whether merging leaves each piece whole behind the piece before it."""
         base = len(self.names) + 3
         pairs = (before - _OPEN) * base + piece - _OPEN
-        at = np.searchsorted(self.pairs, pairs)
-        new = np.unique(pairs[self.pairs[at] != pairs])
-        if len(new):
-            if len(self.pairs) > KNOWN_PAIRS:
-                self.pairs, self.whole = self.pairs[-1:], self.whole[-1:]
-                new = np.unique(pairs)
-            fits = [self._whole(pair // base + _OPEN, pair % base + _OPEN) for pair in new.tolist()]
-            self.pairs, self.whole = np.concatenate([new, self.pairs]), np.concatenate([fits, self.whole])
-            order = np.argsort(self.pairs, kind="stable")
-            self.pairs, self.whole = self.pairs[order], self.whole[order]
-            at = np.searchsorted(self.pairs, pairs)
-        return self.whole[at]
+        at = (scrambled(pairs.astype(np.uint64)) >> np.uint64(64 - KNOWN_PAIRS)).astype(np.int64)
+        fits, unseen = self.whole[at], np.flatnonzero(self.pairs[at] != pairs)
+        if len(unseen):
+            new, first, back = np.unique(pairs[unseen], return_index=True, return_inverse=True)
+            whole = np.fromiter((self._whole(pair // base + _OPEN, pair % base + _OPEN) for pair in new.tolist()), bool, len(new))
+            fits[unseen] = whole[back]
+            # Of pairs with one place the last is remembered.
+            at = at[unseen[first]]
+            self.pairs[at] = new
+            self.whole[at] = whole
+        return fits
 
     def _whole(self, before: int, piece: int) -> bool:
         if piece == _UNKNOWN:
@@ -186,14 +251,15 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     texts have no pieces. Decoding can't tell the mark for a space, U+2581, from a space.
     """
 
+    send_package(docs.sparkSession)
+
     def run(batches):
         codec = _codec(model_file)
-        for part in text_runs(batches, run_bytes=INDEXED_BYTES):
-            texts = [text or "" for text in part.column("text").to_pylist()]
-            ids = codec.encode(texts)
-            restored = [codec.decode(i.tolist()) == text for i, text in zip(ids, texts)]
-            bounds = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
-            yield pa.record_batch({"doc_id": part.column("doc_id"), "pieces": pa.ListArray.from_arrays(bounds, np.concatenate(ids)), "restored": pa.array(restored)})
+        for part in text_runs(batches, run_bytes=RUN_BYTES):
+            ids, bounds = codec.encode(part.column("text"))
+            restored = codec.restores(part.column("text"), ids, bounds)
+            pieces = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
+            yield pa.record_batch({"doc_id": part.column("doc_id"), "pieces": pieces, "restored": pa.array(restored)})
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return docs.mapInArrow(run, "doc_id long, pieces array<int>, restored boolean")
@@ -202,6 +268,8 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """Texts of the rows of encode_pieces: doc_id and text. Null pieces give an empty text."""
 
+    send_package(encoded.sparkSession)
+
     def run(batches):
         codec = _codec(model_file)
         for batch in batches:

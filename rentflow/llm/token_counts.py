@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import json
 import os
-import re
 from functools import cache
 
 import numpy as np
@@ -14,24 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.llm.text_batches import text_runs
-
-#: Stretches of text whose number of tokens a worker remembers. A full memory starts anew.
-KNOWN_STRETCHES = 500_000
-
-# A space between two characters that are no white space begins a new token in any text.
-_SAFE = re.compile(r"(?<=\S) (?=\S)")
+from rentflow.llm.token_ids import TokenIds
+from rentflow.llm.workers import send_package
 
 
 class TokenCounter:
-    """Counts tokens without the begin, end and other special tokens that a model adds."""
+    """Counts tokens without the begin, end and other special tokens that a model adds.
+
+    With a plain byte-level vocabulary, texts are split at spaces, which is safe there, and each
+    distinct word of a batch is encoded once. Other texts are encoded whole by their library.
+    """
 
     def __init__(self, vocabulary: str):
-        self.known: dict[str, int] = {}
+        self.words = None
         if vocabulary.endswith(".model"):
             from sentencepiece import SentencePieceProcessor
 
             model = SentencePieceProcessor(model_file=vocabulary)
-            self.splits, self.lengths = False, lambda texts: [len(ids) for ids in model.encode(texts, num_threads=1)]
+            self.lengths = lambda texts: [len(ids) for ids in model.encode(texts, num_threads=1)]
             return
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -40,31 +38,14 @@ class TokenCounter:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.lengths = lambda texts: [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        with open(vocabulary, encoding="utf-8") as file:
-            described = json.load(file)
-        before = described["pre_tokenizer"] or {}
-        self.splits = (
-            described["normalizer"] is None
-            and before.get("type") == "ByteLevel"
-            and before.get("use_regex", True)
-            and not before["add_prefix_space"]
-            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in described["added_tokens"])
-        )
-
-    def counts(self, texts: list[str]) -> list[int]:
-        """Where the vocabulary allows it, texts are split at safe places and each stretch is encoded once."""
-        if not self.splits:
-            return self.lengths(texts)
-        split = []
-        for text in texts:
-            first, *rest = _SAFE.split(text)
-            split.append([first, *[" " + stretch for stretch in rest]])
-        new = list({stretch for stretches in split for stretch in stretches if stretch not in self.known})
-        if len(self.known) + len(new) > KNOWN_STRETCHES:
-            self.known.clear()
-            new = list({stretch for stretches in split for stretch in stretches})
-        self.known.update(zip(new, self.lengths(new)))
-        return [sum(map(self.known.__getitem__, stretches)) for stretches in split]
+        try:
+            self.words = TokenIds(vocabulary)
+        except ValueError:
+            pass  # no plain byte-level vocabulary
+
+    def counts(self, texts: pa.Array) -> np.ndarray:
+        """Tokens of each text; texts holds no nulls."""
+        return np.diff(self.words.encode(texts)[1]) if self.words else np.array(self.lengths(texts.to_pylist()), np.int64)
 
 
 @cache
@@ -80,13 +61,13 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     text; other columns are ignored. One row per row of docs; null and empty texts have 0 tokens.
     Only lengths leave the batches, which are cut by bytes, not rows.
     """
+    send_package(docs.sparkSession)
 
     def run(batches):
         counter = _counter(vocabulary)
         for part in text_runs(batches):
             texts = pc.fill_null(part.column("text"), "")
-            counts = np.array(counter.counts(texts.to_pylist()), np.int64)
-            yield pa.record_batch({"doc_id": part.column("doc_id"), "n_bytes": pc.binary_length(texts).cast(pa.int64()), "n_tokens": pa.array(counts)})
+            yield pa.record_batch({"doc_id": part.column("doc_id"), "n_bytes": pc.binary_length(texts).cast(pa.int64()), "n_tokens": pa.array(counter.counts(texts))})
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return docs.mapInArrow(run, "doc_id long, n_bytes long, n_tokens long")
