@@ -66,6 +66,21 @@ def is_scalar_type(t: Column) -> Column:
     return cond
 
 
+# What the parsers print for a JSON number.
+_NUMBER_TEXT = r"^-?([0-9][0-9.]*(E-?[0-9]+)?|Infinity)$"
+
+
+def as_written(value: Column, name: str, text: Column) -> Column:
+    """``text``, a top-level field's content, with numbers as the document has them (``7.50``, not ``7.5``).
+
+    Spark's parsers print numbers anew. Within strings quotes are escaped, so a quoted name before a colon
+    is a field; of repeated ones the last counts. Only flat objects are looked into.
+    """
+    named = rf'"{name}"[ \t\n\r]*:[ \t\n\r]*'
+    number = F.regexp_extract(value, rf"(?s){named}(-?[0-9][0-9.eE+-]*)(?!.*{named})", 1)
+    return F.when(text.rlike(_NUMBER_TEXT), F.when((number != "") & is_flat_object(value), number).otherwise(text)).otherwise(text)
+
+
 def field_text(doc: Column, fallback: Column, name: str) -> Column:
     """A top-level field as text.
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from rentflow.functions import datetimes as D
 from rentflow.operators import scan
 from rentflow.sources import topics
+from rentflow.sources.storage import new_run_root, write_records
 
 REQUEST = "request"
 LISTING = "listing"
@@ -90,8 +91,12 @@ def build_flow(
     - ``is_command`` and ``cause``: whether the request-catalogue join emits a
       command for this record.
     """
-    segments = scan.plan_segments(requests_raw.select("seq"), listings_raw.select("seq"), rows_per_segment=rows_per_segment)
-    return flow_of(events(requests_raw, listings_raw), segments)
+    segments = scan.plan_segments(requests_raw, listings_raw, rows_per_segment=rows_per_segment)
+    valid = events(requests_raw, listings_raw)
+    if segments.split:
+        # Split cars are read several times; the topics are read and decoded once.
+        valid = write_records(valid, new_run_root(valid.sparkSession, "events"))
+    return flow_of(valid, segments)
 
 
 def flow_of(valid: DataFrame, segments: scan.Segments) -> Flow:

@@ -2,10 +2,10 @@
 
 Every fold in the reservation flow is an ordered scan per key. A plain
 ``Window.partitionBy(key)`` sends all rows of a key to one task, and one car
-may carry a large share of all traffic. Here the arrival sequence is cut
-into *segments* (ranges of ``seq``). Rows are shuffled on ``(key, segment)``,
-each segment is scanned locally, and a small per-key scan over segment
-summaries supplies what came before each segment. The scanned aggregates
+may carry a large share of all traffic. Here the arrival sequence of such hot
+keys is cut into *segments* (ranges of ``seq``). Rows are shuffled on
+``(key, segment)``, each segment is scanned locally, and a small per-key scan
+over segment summaries supplies what came before each segment. The scanned aggregates
 are associative (max of a struct, sum), so the result is exact.
 
 Only the per-key pass over segment summaries sees a whole key, and it holds
@@ -26,41 +26,50 @@ SEGMENT = "_seg"
 DEFAULT_ROWS_PER_SEGMENT = 4_000_000
 
 
+# The segment of keys that are not split.
+WHOLE = -1
+
+
 @dataclass(frozen=True)
 class Segments:
-    """Equal-width ranges of ``seq``, numbered from 0."""
+    """Equal-width ranges of ``seq``, numbered from 0, for the keys in ``hot``; all other keys stay whole."""
 
     origin: int
     width: int
-    count: int
+    hot: tuple[str, ...]
 
-    def of(self, seq: Column) -> Column:
-        if self.count <= 1:
-            return F.lit(0).cast("long")
-        return F.floor((seq - F.lit(self.origin)) / F.lit(self.width)).cast("long")
+    def of(self, key: Column, seq: Column) -> Column:
+        if not self.split:
+            return F.lit(WHOLE).cast("long")
+        ranged = F.floor((seq - F.lit(self.origin)) / F.lit(self.width)).cast("long")
+        return F.when(key.isin(*self.hot), ranged).otherwise(F.lit(WHOLE).cast("long"))
 
     @property
     def split(self) -> bool:
-        return self.count > 1
+        return bool(self.hot)
 
 
 def plan_segments(*raw: DataFrame, rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT) -> Segments:
-    """Choose segments from the ``seq`` range and row count of the given inputs.
+    """Choose the keys to split, those with more than ``rows_per_segment`` rows in ``raw``, and their segments.
 
-    Reads only the ``seq`` column (parquet can answer the count from footers)
-    and returns three numbers to the driver.
+    Parquet answers the first question, how many rows there are, from its
+    footers. Only if a key could be hot are the rows counted per key, combined
+    map-side. The driver gets one row per hot key: at most the number of rows
+    divided by ``rows_per_segment``.
     """
-    stats = None
-    for df in raw:
-        part = df.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n"))
-        stats = part if stats is None else stats.unionByName(part)
-    row = stats.agg(F.min("lo"), F.max("hi"), F.sum("n")).first()
-    lo, hi, n = row[0], row[1], row[2] or 0
-    if lo is None or n <= rows_per_segment:
-        return Segments(0 if lo is None else int(lo), 1, 1)
-    count = math.ceil(n / rows_per_segment)
-    width = max(1, math.ceil((int(hi) - int(lo) + 1) / count))
-    return Segments(int(lo), width, count)
+    keys = [df.select("key", "seq") for df in raw]
+    if sum(df.count() for df in keys) <= rows_per_segment:
+        return Segments(0, 1, ())
+    counted = [df.where(F.col("key").isNotNull()).groupBy("key").agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("*").alias("n")) for df in keys]
+    every = counted[0]
+    for part in counted[1:]:
+        every = every.unionByName(part)
+    hot = every.groupBy("key").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n")).where(F.col("n") > rows_per_segment).collect()
+    if not hot:
+        return Segments(0, 1, ())
+    lo, hi = min(row["lo"] for row in hot), max(row["hi"] for row in hot)
+    count = math.ceil(max(row["n"] for row in hot) / rows_per_segment)
+    return Segments(lo, math.ceil((hi - lo + 1) / count), tuple(sorted(row["key"] for row in hot)))
 
 
 @dataclass(frozen=True)
@@ -122,7 +131,7 @@ def keyed_prefix(
                 for p in prefixes
             ],
         )
-    summary = base.groupBy(*keys, SEGMENT).agg(*[_agg(p.op, F.col(f"_c_{p.name}")).alias(f"_s_{p.name}") for p in prefixes])
+    summary = base.where(F.col(SEGMENT) != WHOLE).groupBy(*keys, SEGMENT).agg(*[_agg(p.op, F.col(f"_c_{p.name}")).alias(f"_s_{p.name}") for p in prefixes])
     before = Window.partitionBy(*keys).orderBy(turned(SEGMENT)).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *keys, SEGMENT, *[_agg(p.op, F.col(f"_s_{p.name}")).over(before).alias(f"_p_{p.name}") for p in prefixes]
@@ -143,4 +152,4 @@ def keyed_prefix(
 
 
 def with_segment(df: DataFrame, segments: Segments) -> DataFrame:
-    return df.withColumn(SEGMENT, segments.of(F.col("seq")))
+    return df.withColumn(SEGMENT, segments.of(F.col("key"), F.col("seq")))

@@ -422,7 +422,8 @@ def _entry_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _entry_states(commands: DataFrame) -> DataFrame:
     """The car's state at the start of each of its segments (see :data:`ENTRY_SCHEMA`)."""
     transfers = (
-        commands.select(*COMMAND_INPUT)
+        commands.where(F.col(scan.SEGMENT) != scan.WHOLE)
+        .select(*COMMAND_INPUT)
         .repartition("key", scan.SEGMENT)
         .sortWithinPartitions("key", scan.SEGMENT, "seq")
         .mapInArrow(_transfer_batches, TRANSFER_SCHEMA)
@@ -431,7 +432,7 @@ def _entry_states(commands: DataFrame) -> DataFrame:
 
 
 def _headed(commands: DataFrame, entries: DataFrame) -> DataFrame:
-    """Commands sorted by (key, segment, seq), each segment led by its row of ``entries`` (``_hdr`` 0)."""
+    """Commands sorted by (key, segment, seq), the segments of split cars led by their row of ``entries`` (``_hdr`` 0)."""
     rows = commands.withColumn("_hdr", F.lit(1)).unionByName(entries.withColumn("_hdr", F.lit(0)), allowMissingColumns=True)
     return rows.repartition("key", scan.SEGMENT).sortWithinPartitions("key", scan.SEGMENT, "_hdr", "seq")
 

@@ -15,7 +15,7 @@ from rentflow import NOW_DEFAULT
 from rentflow.operators import changelog, reservations
 from rentflow.operators.transitions import REJECTED
 from rentflow.sources import sinks, topics
-from rentflow.streaming.replay import new_run_root
+from rentflow.sources.storage import new_run_root, write_records
 
 
 def _topics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -84,11 +84,11 @@ def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sinks.write_quarantine(topics.request_quarantine(topics.read_requests(spark, data_dir)), new_run_root(spark, "quarantine"))
+    return write_records(topics.request_quarantine(topics.read_requests(spark, data_dir)), new_run_root(spark, "quarantine"))
 
 
 def catalog_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sinks.write_quarantine(topics.catalog_quarantine(topics.read_listings(spark, data_dir)), new_run_root(spark, "quarantine"))
+    return write_records(topics.catalog_quarantine(topics.read_listings(spark, data_dir)), new_run_root(spark, "quarantine"))
 
 
 def catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -491,7 +491,7 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _listing_walk(lst: DataFrame) -> tuple[DataFrame, scan.Segments]:
     """Distinct valid catalogue records per key with the previous record and previous upsert."""
-    seg = scan.plan_segments(lst.select("seq"))
+    seg = scan.plan_segments(lst)
     valid = scan.with_segment(topics.valid_listing_rows(lst), seg)
     valid = valid.repartition("key", scan.SEGMENT).dropDuplicates(["key", scan.SEGMENT, "seq"])
     walked = scan.keyed_prefix(

@@ -34,9 +34,3 @@ def read_rented_cars(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
 
 def read_user_exceptions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return read_channel(spark, path, EXCEPTION, fmt)
-
-
-def write_quarantine(records: DataFrame, path: str) -> DataFrame:
-    """Write records that were set aside, and return them as they are stored."""
-    records.write.parquet(path)
-    return records.sparkSession.read.schema(records.schema).parquet(path)

@@ -123,7 +123,7 @@ def decode_requests(raw: DataFrame) -> DataFrame:
         doc = J.parse_document(value)
         # A repeated key leaves no typed document; then text that is no JSON itself must have been a string.
         scalar = F.when(doc.isNull(), J.parse_document(text).isNull()).otherwise(J.is_scalar_type(J.field_type(doc, name)))
-        cols.append(F.when(F.col("parsed"), F.when(container, F.when(scalar, text)).otherwise(text)).alias(out))
+        cols.append(F.when(F.col("parsed"), F.when(container, F.when(scalar, text)).otherwise(J.as_written(value, name, text))).alias(out))
     return step.select(*cols)
 
 
@@ -140,9 +140,9 @@ def decode_listings(raw: DataFrame) -> DataFrame:
         "value",
         value.isNull().alias("is_tombstone"),
         "parsed",
-        F.when(parsed, J.field_text(doc, fallback, "carModel")).alias("car_model"),
+        F.when(parsed, J.as_written(value, "carModel", J.field_text(doc, fallback, "carModel"))).alias("car_model"),
         F.when(parsed, J.field_boolean(doc, fallback, "isReserved")).alias("is_reserved"),
-        F.when(parsed, J.field_text(doc, fallback, "renterName")).alias("renter_name"),
+        F.when(parsed, J.as_written(value, "renterName", J.field_text(doc, fallback, "renterName"))).alias("renter_name"),
     )
 
 

@@ -69,6 +69,18 @@ def test_single_segment_plan_shuffles_events_once(spark):
     assert "MapInArrow" in plan
 
 
+def test_only_hot_cars_are_split_and_topics_are_read_once(spark, odd):
+    req, lst, base = odd
+    d = reservations.decide(req, lst, now=NOW_DEFAULT, rows_per_segment=1000)
+    counts = req.select("key").unionByName(lst.select("key")).where("key is not null").groupBy("key").count()
+    assert set(d.flow.segments.hot) == {row["key"] for row in counts.where("count > 1000").collect()} != set()
+    records = reservations.output_records(d.frame)
+    # What is split is decided from stored events, not from the topics.
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert "car_requests" not in plan and "from_json" not in plan
+    assert Counter(tuple(r) for r in records.collect()) == base
+
+
 def test_scans_read_only_topic_columns(spark):
     folder = f"{data_root()}/sf0.001"
     req = topics.read_requests(spark, folder)

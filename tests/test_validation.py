@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from rentflow.sources import topics
 from rentflow.streaming import flow
@@ -56,6 +57,18 @@ def test_user_name_like_an_object_survives_a_repeated_key(spark):
     assert row["user_name"] == "{x"
 
 
+def test_numbers_keep_the_text_they_were_written_with(spark):
+    written = ["7", "7.50", "1e3", "-0", "1E+2", "0.10", "123456789012345678901.500", "1e999"]
+    values = [f'{{{TIME},"note":"\\"userName\\":1.0","userName" : {number} ,"carModel":"7.5"}}' for number in written]
+    values.append(f'{{{TIME},"userName":7.50,"userName":"7.5"}}')
+    raw = spark.createDataFrame([(seq, "car", value, None) for seq, value in enumerate(values)], topics.RAW_SCHEMA)
+    rows = sorted(topics.request_source(raw).collect(), key=lambda row: row["seq"])
+    assert [row["user_name"] for row in rows] == [*written, "7.5"]
+    assert {row["car_model"] for row in rows[:-1]} == {"7.5"}
+    listings = raw.withColumn("value", F.replace("value", F.lit("userName"), F.lit("renterName")))
+    assert [row["renter_name"] for row in sorted(topics.catalog_source(listings).collect(), key=lambda row: row["seq"])] == [*written, "7.5"]
+
+
 def test_a_stream_that_runs_out_of_time_says_so(spark, tmp_path):
     landing = str(tmp_path / "landing")
     rows = [(flow.REQUESTS, 1, "car", f"{{{TIME}}}", datetime(2026, 3, 1))]
