@@ -67,7 +67,7 @@ def is_scalar_type(t: Column) -> Column:
 
 
 # What the parsers print for a JSON number.
-_NUMBER_TEXT = r"^-?([0-9][0-9.]*(E-?[0-9]+)?|Infinity)$"
+_NUMBER_TEXT = r'^("?-?Infinity"?|-?[0-9][0-9.]*(E-?[0-9]+)?)$'
 
 
 def as_written(value: Column, name: str, text: Column) -> Column:
