@@ -17,7 +17,7 @@ VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD = [
     None, "", " ", "   ", " a", "a ", "a  b", "a \n b", "x\ny z", "<|endoftext|>", "a <|endoftext|> b", "<|endoftext|>\n b", "don't we'll 'S", "\x1c a \x1cb",
     "Ünï \U0001f600 x\x00b", "日本 語", "12 34 !! ?", "　 a  b", "a  b", "a b \n", "word " * 5000, "x" * 9000, "same text", "same text",
-]
+]
 
 
 @pytest.fixture(scope="module")

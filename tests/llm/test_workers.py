@@ -1,4 +1,4 @@
-"""Operators run where workers can't import the package on their own."""
+"""Operators run where workers can't import the package on their own. The texts and keys are made up for the test."""
 
 from __future__ import annotations
 
