@@ -323,17 +323,15 @@ def unlisted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid requests that produced no decision because their car was not listed when they arrived."""
     req, lst = _topics(spark, data_dir)
     flow = changelog.build_flow(req, lst)
-    rows = flow.frame.where((F.col("kind") == F.lit(changelog.REQUEST)) & ~F.col("is_command"))
-    upserted = (
-        topics.valid_listing_rows(lst).where(~F.col("is_tombstone")).groupBy("key").agg(F.max("seq").alias("last_upsert"))
-    )
-    joined = rows.join(upserted, "key", "left")
+    upsert = F.when((F.col("kind") == changelog.LISTING) & ~F.col("is_tombstone"), F.col("seq"))
+    ahead = scan.keyed_prefix(flow.frame, [scan.Prefix("next_upsert", upsert, op="min", inclusive=False)], flow.segments, ahead=True)
+    rows = ahead.where((F.col("kind") == changelog.REQUEST) & ~F.col("is_command"))
     reason = (
-        F.when(F.col("last_upsert").isNull(), F.lit("never_listed"))
+        F.when(F.coalesce("last_upsert_seq", "next_upsert").isNull(), F.lit("never_listed"))
         .when(F.col("prior_listing_seq").isNull(), F.lit("not_yet_listed"))
         .otherwise(F.lit("delisted"))
     )
-    return joined.select("key", "seq", reason.alias("reason"))
+    return rows.select("key", "seq", reason.alias("reason"))
 
 
 def replayed_commands(spark: SparkSession, data_dir: str, now: str = NOW_DEFAULT) -> DataFrame:
