@@ -19,13 +19,13 @@ from rentflow.llm.workers import send_package
 MARK = "▁"  # stands for a space inside pieces
 #: Bytes that remembered words and their pieces may take in a worker. When half of them are used, what did not
 #: come up since the last time is forgotten.
-KNOWN_BYTES = 200 << 20
+KNOWN_BYTES = 64 << 20
 #: Pairs of pieces that a worker remembers, as a power of two.
 KNOWN_PAIRS = 21
 #: Letters of new words that are indexed at once. The index takes a few hundred times as much memory.
-INDEXED = 1 << 20
+INDEXED = 1 << 18
 #: Bytes of text whose words are told apart at once.
-RUN_BYTES = 8 << 20
+RUN_BYTES = 4 << 20
 
 _WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 # Texts with marks in a row, or with one behind the last word, are not simply split at spaces.
