@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are handled in runs of rows that hold about this many bytes together.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 1 << 20
 
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 

@@ -16,6 +16,10 @@ from rentflow.llm.token_ids import TokenIds
 from rentflow.llm.workers import send_package
 
 
+#: Texts are counted in runs of this many bytes; the larger, the more of their words are encoded once.
+RUN_BYTES = 4 << 20
+
+
 class TokenCounter:
     """Counts tokens without the begin, end and other special tokens that a model adds.
 
@@ -65,7 +69,7 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batches):
         counter = _counter(vocabulary)
-        for part in text_runs(batches):
+        for part in text_runs(batches, run_bytes=RUN_BYTES):
             texts = pc.fill_null(part.column("text"), "")
             yield pa.record_batch({"doc_id": part.column("doc_id"), "n_bytes": pc.binary_length(texts).cast(pa.int64()), "n_tokens": pa.array(counter.counts(texts))})
 
