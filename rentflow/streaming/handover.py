@@ -77,7 +77,7 @@ def backfill(requests: DataFrame, listings: DataFrame, layout: batches.Layout, l
         "*", F.col("listing_seq").isNotNull().alias("touched_listing"), F.col("req_seq").isNotNull().alias("touched_request"), F.col("last_seq").alias("version")
     )
     batches.begin(spark, layout)
-    batches.write(spark, layout, batches.HISTORY, flow.datasets(decided.frame, touched, flow.quarantine(replay.arrivals(requests, listings))))
+    batches.write(spark, layout, batches.HISTORY, flow.datasets(decided.frame, touched, flow.quarantine(replay.arrivals(requests, listings))), flow.hourly_counts)
     state = F.to_json(F.struct(*flow.CAR_SCHEMA.names))
     states.select(F.lit(flow.STATE).alias("topic"), F.col("last_seq").alias("seq"), "key", state.alias("value"), "ts").write.parquet(landing)
 
