@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentflow import NOW_DEFAULT
-from rentflow.operators import reservations
+from rentflow.operators import reservations, scan
 from rentflow.sources import topics
 from tests.conftest import data_root
 
@@ -117,3 +117,10 @@ def test_session_time_zone_does_not_matter(spark):
         assert run() == base
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_a_car_with_over_a_million_rows_is_split(spark):
+    rows = spark.range(1_200_000).select(F.lit("car").alias("key"), F.col("id").alias("seq"))
+    segments = scan.plan_segments(rows)
+    assert segments.hot == ("car",)
+    assert segments.width <= scan.DEFAULT_ROWS_PER_SEGMENT <= 1_000_000
