@@ -75,3 +75,11 @@ def test_a_stream_that_runs_out_of_time_says_so(spark, tmp_path):
     spark.createDataFrame(rows, flow.ARRIVAL_SCHEMA).write.parquet(landing)
     with pytest.raises(TimeoutError):
         flow.run_available(spark, landing, flow.Layout(str(tmp_path / "out")), timeout_s=0.01)
+
+
+def test_names_print_as_json_values(spark):
+    from rentflow.functions.jsontext import json_literal
+
+    names = {"[a]": '"[a]"', "]": '"]"', "": '""', 'a"b': '"a\\"b"', None: "null"}
+    found = spark.createDataFrame([(name,) for name in names], "name string").select("name", json_literal(F.col("name")))
+    assert dict(map(tuple, found.collect())) == names
