@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pytest
@@ -51,6 +52,13 @@ def test_listings_are_accepted_or_refused_with_the_right_reason(raw):
     assert [reasons[seq] for seq in range(len(VALUES))] == [reason for _, _, reason in VALUES]
 
 
+def test_the_code_that_decodes_requests_is_small_enough_to_be_compiled(raw, capsys):
+    topics.classify_requests(raw).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM leaves methods of more than 8,000 bytes to its interpreter.
+    assert sizes and max(sizes) < 8000
+
+
 def test_user_name_like_an_object_survives_a_repeated_key(spark):
     value = f'{{{TIME},"a":1,"a":2,"userName":"{{x"}}'
     row = topics.request_source(spark.createDataFrame([(1, "car", value, None)], topics.RAW_SCHEMA)).first()
