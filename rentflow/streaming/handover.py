@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rentflow import NOW_DEFAULT
 from rentflow.functions import datetimes as D
-from rentflow.operators import changelog, reservations
+from rentflow.operators import changelog, reservations, scan
 from rentflow.sources import topics
 from rentflow.sources.storage import new_run_root, write_records
 from rentflow.streaming import batches, flow, replay
@@ -66,18 +66,30 @@ def car_states(decided: reservations.Decisions) -> DataFrame:
     )
 
 
+def decide_history(requests: DataFrame, listings: DataFrame, path: str, now: str = NOW_DEFAULT) -> tuple[reservations.Decisions, DataFrame]:
+    """The decisions of history, and its requests as :func:`topics.classify_requests` gives them.
+
+    Decoding takes much of the time and the decoded requests are read several times, so they are
+    stored under ``path``, like the decisions.
+    """
+    columns = ("key", "seq", "ts", "user_name", "car_model", "date_time", "required_action", "reason")
+    faulty = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    classified = write_records(topics.classify_requests(requests).select(*columns, faulty), f"{path}/requests")
+    events = changelog.events_of(topics.valid_of(classified), listings)
+    decided = reservations.decide_flow(changelog.flow_of(events, scan.plan_segments(requests, listings)), now)
+    return reservations.Decisions(write_records(decided.frame, f"{path}/history"), decided.flow), classified
+
+
 def backfill(requests: DataFrame, listings: DataFrame, layout: batches.Layout, landing: str, now: str = NOW_DEFAULT) -> None:
     """Decide history in batch, publish it as the deployment's first batch, and land the state it leaves for the stream."""
     spark = requests.sparkSession
-    decided = reservations.decide(requests, listings, now=now)
-    # Decided once; the outputs and the states are both read from what is stored.
-    decided = reservations.Decisions(write_records(decided.frame, f"{layout.root}/history"), decided.flow)
+    decided, classified = decide_history(requests, listings, layout.root, now)
     states = write_records(car_states(decided), f"{layout.root}/states")
     touched = states.select(
         "*", F.col("listing_seq").isNotNull().alias("touched_listing"), F.col("req_seq").isNotNull().alias("touched_request"), F.col("last_seq").alias("version")
     )
     batches.begin(spark, layout)
-    batches.write(spark, layout, batches.HISTORY, flow.datasets(decided.frame, touched, flow.quarantine(replay.arrivals(requests, listings))), flow.hourly_counts)
+    batches.write(spark, layout, batches.HISTORY, flow.datasets(decided.frame, touched, flow.quarantine(classified, topics.classify_listings(listings))), flow.hourly_counts)
     state = F.to_json(F.struct(*flow.CAR_SCHEMA.names))
     states.select(F.lit(flow.STATE).alias("topic"), F.col("last_seq").alias("seq"), "key", state.alias("value"), "ts").write.parquet(landing)
 
